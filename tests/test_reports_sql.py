@@ -3,6 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from ledgerlens.plans import chain_activity as ca
 from ledgerlens.plans import reference_sql, reports
 
 JOBS = {
@@ -36,6 +37,17 @@ JOBS = {
     "deployer_scorecard_strict": reports.deployer_scorecard_strict,
     "deployer_scorecard_clean_inputs": reports.deployer_scorecard_clean_inputs,
     "token_market_cap": reports.token_market_cap,
+    "multichain_daily_activity": ca.multichain_daily_activity,
+    "cohort_retention_weekly": ca.cohort_retention_weekly,
+    "wallet_lifecycle_status": ca.wallet_lifecycle_status,
+    "dormant_wallet_reactivations": ca.dormant_wallet_reactivations,
+    "transaction_type_distribution": ca.transaction_type_distribution,
+    "failed_transaction_rate": ca.failed_transaction_rate,
+    "hourly_gas_profile": ca.hourly_gas_profile,
+    "gas_top_spenders": ca.gas_top_spenders,
+    "wallet_first_funder": ca.wallet_first_funder,
+    "solana_daily_fees": ca.solana_daily_fees,
+    "solana_daily_signers": ca.solana_daily_signers,
 }
 
 ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_whale_transfers",
