@@ -4,6 +4,8 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from ledgerlens.plans import chain_activity as ca
+from ledgerlens.plans import flows as fl
+from ledgerlens.plans import token_jobs as tj
 from ledgerlens.plans import reference_sql, reports
 
 JOBS = {
@@ -48,6 +50,19 @@ JOBS = {
     "wallet_first_funder": ca.wallet_first_funder,
     "solana_daily_fees": ca.solana_daily_fees,
     "solana_daily_signers": ca.solana_daily_signers,
+    "token_holder_balances": tj.token_holder_balances,
+    "token_holder_counts": tj.token_holder_counts,
+    "top_token_holders": tj.top_token_holders,
+    "token_market_cap_ranking": tj.token_market_cap_ranking,
+    "token_price_ohlc_hourly": tj.token_price_ohlc_hourly,
+    "token_supply_history_daily": tj.token_supply_history_daily,
+    "deployer_activity_timeline": tj.deployer_activity_timeline,
+    "new_token_launch_monitor": tj.new_token_launch_monitor,
+    "daily_whale_volume_by_token": fl.daily_whale_volume_by_token,
+    "exchange_net_flows": fl.exchange_net_flows,
+    "whale_wallet_profiles": fl.whale_wallet_profiles,
+    "address_exclusion_filter": fl.address_exclusion_filter,
+    "dedupe_token_transfers": fl.dedupe_token_transfers,
 }
 
 ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_whale_transfers",
