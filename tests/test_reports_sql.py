@@ -5,6 +5,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from ledgerlens.plans import chain_activity as ca
 from ledgerlens.plans import flows as fl
+from ledgerlens.plans import graph_jobs as gj
 from ledgerlens.plans import token_jobs as tj
 from ledgerlens.plans import reference_sql, reports
 
@@ -63,6 +64,10 @@ JOBS = {
     "whale_wallet_profiles": fl.whale_wallet_profiles,
     "address_exclusion_filter": fl.address_exclusion_filter,
     "dedupe_token_transfers": fl.dedupe_token_transfers,
+    "transfer_graph_components": gj.transfer_graph_components,
+    "fund_flow_reach": gj.fund_flow_reach,
+    "funding_clusters": gj.funding_clusters,
+    "token_flow_fixpoint_taint": gj.token_flow_fixpoint_taint,
 }
 
 ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_whale_transfers",
@@ -76,3 +81,15 @@ def test_job_matches_sql(spark, sf001, name):
     cols, expected = rows_of_duck(duck(sf001), reference_sql(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected, ordered=name in ORDERED, rel=1e-9)
+
+
+def test_taint_matches_sql_where_seeds_send(spark):
+    """At sf0.01 no flagged wallet sends a token transfer, so check sf0.1 too."""
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    df = gj.token_flow_fixpoint_taint(spark, d)
+    cols, expected = rows_of_duck(duck(d), reference_sql("token_flow_fixpoint_taint"))
+    assert expected
+    assert df.columns == cols
+    assert_same_rows(rows_of_spark(df), expected)
