@@ -6,6 +6,7 @@ from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from ledgerlens.plans import chain_activity as ca
 from ledgerlens.plans import flows as fl
 from ledgerlens.plans import graph_jobs as gj
+from ledgerlens.plans import loading as ld
 from ledgerlens.plans import token_jobs as tj
 from ledgerlens.plans import reference_sql, reports
 
@@ -68,6 +69,8 @@ JOBS = {
     "fund_flow_reach": gj.fund_flow_reach,
     "funding_clusters": gj.funding_clusters,
     "token_flow_fixpoint_taint": gj.token_flow_fixpoint_taint,
+    "quarantine_invalid_rows": ld.quarantine_invalid_rows,
+    "load_chain_sources": ld.load_chain_sources,
 }
 
 ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_whale_transfers",
