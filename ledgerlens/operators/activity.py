@@ -142,6 +142,26 @@ def daily_activity(activity: DataFrame, squared_counts: bool = True) -> DataFram
     )
 
 
+def daily_metrics(wallet_days_df: DataFrame, new_user_days: int = 7, squared_counts: bool = True) -> DataFrame:
+    """Per day, from wallet-day rows: senders first seen that day (the NULL
+    sender included once) and the activity figures of ``daily_activity``.
+
+    Everything is one aggregation keyed by day, so the first-seen counts and
+    the activity share a single scan and need no join."""
+    is_first_day = F.col("day") == day_of("first_time")
+    active = F.col("address").isNotNull() & (F.col("n") > 0)
+    is_new = F.col("first_time") >= F.col("day") - F.expr(f"INTERVAL {int(new_user_days)} DAYS")
+    weight = F.col("n") * F.col("n") if squared_counts else F.col("n")
+    return wallet_days_df.groupBy("day").agg(
+        F.count(F.when(is_first_day, 1)).alias("new_addresses"),
+        F.sum(F.when(active & is_new, weight).otherwise(F.lit(0))).alias("new_user_transactions"),
+        F.sum(F.when(active & ~is_new, weight).otherwise(F.lit(0))).alias("old_user_transactions"),
+        F.sum(F.when(active, weight).otherwise(F.lit(0))).alias("daily_transactions"),
+        F.count(F.when(active, 1)).alias("daily_active_addresses"),
+        F.sum(F.when(active, F.col("gas"))).alias("daily_gas_used"),
+    )
+
+
 def daily_active_addresses(txs: DataFrame, sender: str = "from", time_col: str = "block_time") -> DataFrame:
     """Distinct non-NULL senders per UTC day."""
     return (
@@ -217,6 +237,9 @@ def fill_calendar(daily: DataFrame, spark_range_start: datetime, spark_range_end
         ).alias("day")
     )
     filled = cal.join(daily, "day", "left")
+    # Gas stays NULL on a day whose activity rows all lack gas; days without
+    # activity get 0.
+    has_row = F.coalesce(F.col("daily_active_addresses"), F.lit(0)) > 0
     zero_cols = [
         "new_addresses",
         "new_user_transactions",
@@ -225,7 +248,13 @@ def fill_calendar(daily: DataFrame, spark_range_start: datetime, spark_range_end
         "daily_active_addresses",
         "daily_gas_used",
     ]
-    return filled.select("day", *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in zero_cols])
+    return filled.select(
+        "day",
+        *[
+            (F.when(has_row, F.col(c)).otherwise(F.lit(0).cast("bigint")) if c == "daily_gas_used" else F.coalesce(F.col(c), F.lit(0).cast("bigint"))).alias(c)
+            for c in zero_cols
+        ],
+    )
 
 
 def one_day_before(t: datetime) -> datetime:

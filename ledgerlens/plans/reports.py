@@ -159,16 +159,16 @@ def daily_user_metrics(
     end = today if full_last_day else today - timedelta(days=1)
     txs = _evm_txs(spark, data_dir, as_of, chain, ["from", "block_time", "gas_used"], dedupe=False)
     wd = act.wallet_days(txs, start, end, end_inclusive=not full_last_day)
-    firsts = wd.filter(F.col("day") == day_of("first_time"))
-    new = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new_addresses"))
     last_day = today - timedelta(days=1)
-    new = new.filter((F.col("day") >= ts(start)) & (F.col("day") <= ts(last_day)))
-    daily = act.daily_activity(act.wallet_day_activity(wd, new_user_days), squared_counts=not true_counts)
+    # New addresses and activity come from the same wallet-day rows in one
+    # aggregation: a single scan and no join between the two.
+    daily = act.daily_metrics(wd, new_user_days, squared_counts=not true_counts)
+    daily = daily.filter((F.col("day") >= ts(start)) & (F.col("day") <= ts(last_day)))
     if fill_days:
-        joined = act.fill_calendar(new.join(daily, "day", "full"), start, last_day)
+        daily = act.fill_calendar(daily, start, last_day)
     else:
-        joined = new.join(daily, "day", "inner")
-    return act.series_with_windows(joined).orderBy(F.col("day").desc())
+        daily = daily.filter((F.col("new_addresses") > 0) & (F.col("daily_active_addresses") > 0))
+    return act.series_with_windows(daily).orderBy(F.col("day").desc())
 
 
 def daily_user_metrics_true_counts(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
