@@ -43,8 +43,9 @@ def approx_transfer_usd_quantiles(
     chain and symbol over the last ``days`` days."""
     prepare(spark)
     as_of = to_utc(as_of)
-    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["blockchain", "tx_hash", "evt_index", "block_time", "symbol", "amount_usd"], dedupe=True)
-    tt = tt.filter((F.col("block_time") >= ts(as_of - timedelta(days=days))) & F.col("amount_usd").isNotNull())
+    recent = (F.col("block_time") >= ts(as_of - timedelta(days=days))) & F.col("amount_usd").isNotNull()
+    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["blockchain", "tx_hash", "evt_index", "block_time", "symbol", "amount_usd"],
+              dedupe=True, where=recent)
     q = F.percentile_approx("amount_usd", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     out = tt.groupBy("blockchain", "symbol").agg(F.count(F.lit(1)).alias("transfers"), q.alias("_q"))
     return out.select(

@@ -23,12 +23,16 @@ from ledgerlens.session import prepare
 from ledgerlens.sources.tables import load
 
 
-def _txs(spark, data_dir, as_of, columns, dedupe=True, chain=None):
+def _txs(spark, data_dir, as_of, columns, dedupe=True, chain=None, since=None):
+    """Transactions up to ``as_of``; chain and start filters are applied before
+    copies are removed, so they reach the scan."""
     cols = list(dict.fromkeys(columns + ["blockchain"]))
-    df = load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe)
+    where = F.lit(True)
     if chain is not None:
-        df = df.filter(F.col("blockchain") == chain)
-    return df
+        where = where & (F.col("blockchain") == chain)
+    if since is not None:
+        where = where & (F.col("block_time") >= ts(since))
+    return load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe, where=where)
 
 
 def multichain_daily_activity(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -145,8 +149,7 @@ def transaction_type_distribution(
     """Daily mix of plain sends, contract calls and contract creations per chain."""
     prepare(spark)
     as_of = to_utc(as_of)
-    txs = _txs(spark, data_dir, as_of, ["to", "method_id", "block_time"])
-    txs = txs.filter(F.col("block_time") >= ts(as_of - timedelta(days=days)))
+    txs = _txs(spark, data_dir, as_of, ["to", "method_id", "block_time"], since=as_of - timedelta(days=days))
     kind = F.when(F.col("to").isNull(), "creation").when(F.col("method_id").isNull(), "transfer").otherwise("call")
     counts = txs.groupBy("blockchain", day_of("block_time").alias("day"), kind.alias("kind")).agg(
         F.count(F.lit(1)).alias("transactions")
@@ -161,8 +164,7 @@ def failed_transaction_rate(
     """Share of failed transactions per chain, day and method selector."""
     prepare(spark)
     as_of = to_utc(as_of)
-    txs = _txs(spark, data_dir, as_of, ["method_id", "success", "block_time"])
-    txs = txs.filter(F.col("block_time") >= ts(as_of - timedelta(days=days)))
+    txs = _txs(spark, data_dir, as_of, ["method_id", "success", "block_time"], since=as_of - timedelta(days=days))
     method = F.coalesce(F.lower("method_id"), F.lit("none"))
     out = txs.groupBy("blockchain", day_of("block_time").alias("day"), method.alias("method")).agg(
         F.count(F.lit(1)).alias("transactions"), F.count(F.when(~F.col("success"), 1)).alias("failed")

@@ -22,7 +22,8 @@ from ledgerlens.operators import tokens as tok
 from ledgerlens.operators import whales as wh
 from ledgerlens.operators.series import period_totals
 from ledgerlens.session import prepare
-from ledgerlens.sources.tables import load
+from ledgerlens.operators.joins import join_small
+from ledgerlens.sources.tables import TABLES, drop_copies, load
 
 #: The wallet the large-transfer report leaves out by default (the original
 #: list's one real address; its other two entries are placeholders).
@@ -60,10 +61,8 @@ def active_addresses(
 
 def _evm_txs(spark: SparkSession, data_dir: str, as_of: datetime, chain: str | None, columns: list[str], dedupe: bool):
     cols = list(dict.fromkeys(columns + (["blockchain"] if chain is not None else [])))
-    df = load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe)
-    if chain is not None:
-        df = df.filter(F.col("blockchain") == chain)
-    return df
+    where = (F.col("blockchain") == chain) if chain is not None else None
+    return load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe, where=where)
 
 
 def new_address_count(
@@ -254,7 +253,9 @@ def fees_by_period(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     rounded to 2 places.  Fees are summed as exact decimals."""
     prepare(spark)
     as_of = to_utc(as_of)
-    txs = load(spark, data_dir, "solana_transactions", as_of, ["block_time", "fee"], dedupe=True)
+    widest = max(p.length for p in BOUNDED_PERIODS)
+    txs = load(spark, data_dir, "solana_transactions", as_of, ["block_time", "fee"], dedupe=True,
+               where=F.col("block_time") >= ts(as_of - widest))
     totals = period_totals(txs, F.col("fee").cast("decimal(38,0)"), as_of, BOUNDED_PERIODS)
     sol = F.round(F.col("total") / F.lit(10**9).cast("decimal(38,0)"), 2).cast("double")
     return totals.orderBy("order_rank").select("time_period", sol.alias("total_fees_sol"))
@@ -264,10 +265,8 @@ def fees_by_period(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
 
 
 def _token_transfers(spark: SparkSession, data_dir: str, as_of: datetime, chain: str | None, columns: list[str]):
-    df = load(spark, data_dir, "evm_token_transfers", as_of, list(dict.fromkeys(columns + ["blockchain"])), dedupe=True)
-    if chain is not None:
-        df = df.filter(F.col("blockchain") == chain)
-    return df
+    where = (F.col("blockchain") == chain) if chain is not None else None
+    return load(spark, data_dir, "evm_token_transfers", as_of, list(dict.fromkeys(columns + ["blockchain"])), dedupe=True, where=where)
 
 
 def whale_transfers_with_balances(
@@ -282,16 +281,33 @@ def whale_transfers_with_balances(
     """Transfers above ``min_usd`` since yesterday's midnight on ``chain``,
     with the sending wallet's USD sent in that token before today and overall
     (minus this transfer).  The wallet is the transaction's sender; the token
-    is the symbol, or the contract address with ``by_token_address``."""
+    is the symbol, or the contract address with ``by_token_address``.
+
+    Deliveries of one transfer share its time, amount, wallet and token, so
+    both the large-transfer filter (pushed into the scan) and the semi-join of
+    history to the whales' (wallet, token) keys run before copies are removed;
+    only the rows that remain are de-duplicated and aggregated.
+    """
     prepare(spark)
     as_of = to_utc(as_of)
     today = utc_midnight(as_of)
-    cols = ["tx_hash", "evt_index", "tx_from", "tx_to", "symbol", "contract_address", "amount_usd", "block_time"]
-    tt = _token_transfers(spark, data_dir, as_of, chain, cols).withColumn("wallet_address", F.col("tx_from"))
-    tt = tt.withColumn("token_key", F.col("contract_address") if by_token_address else F.col("symbol"))
-    big = wh.large_transfers(tt, today - timedelta(days=1), min_usd)
+    spec = TABLES["evm_token_transfers"]
+    cols = ["blockchain", "tx_hash", "evt_index", "tx_from", "tx_to", "symbol", "contract_address", "amount_usd",
+            "block_time", "ingested_at"]
+    raw = load(spark, data_dir, "evm_token_transfers", as_of, cols).filter(F.col("blockchain") == chain)
+    raw = raw.withColumn("wallet_address", F.col("tx_from"))
+    raw = raw.withColumn("token_key", F.col("contract_address") if by_token_address else F.col("symbol"))
+    big = wh.large_transfers(raw, today - timedelta(days=1), min_usd)
     big = wh.exclude_addresses(big, "wallet_address", exclude).filter(F.col("token_key").isNotNull())
-    joined = wh.attach_balances(big, tt, today, ["wallet_address", "token_key"])
+    big = drop_copies(big, spec)
+    keys = ["wallet_address", "token_key"]
+    history = drop_copies(join_small(raw, big.select(*keys).distinct(), keys, "left_semi"), spec)
+    usd = F.coalesce(F.col("amount_usd"), F.lit(0.0))
+    totals = history.groupBy(*keys).agg(
+        F.sum(F.when(F.col("block_time") < ts(today), usd).otherwise(F.lit(0.0))).alias("before_balance"),
+        F.sum(usd).alias("_total"),
+    )
+    joined = big.join(totals, keys, "inner")
     cols_out = [
         F.col("tx_hash").alias("transaction_hash"),
         "wallet_address",
@@ -374,9 +390,10 @@ def latest_whale_transfers_rolling(spark: SparkSession, data_dir: str, rolling_h
 
 def _supply(spark: SparkSession, data_dir: str, as_of: datetime | None, chain: str | None = None) -> DataFrame:
     cols = ["contract_address", "from", "to", "value"] + (["blockchain"] if chain else [])
-    erc20 = load(spark, data_dir, "erc20_transfers", as_of, cols, dedupe=True)
-    if chain:
-        erc20 = erc20.filter(F.col("blockchain") == chain)
+    zero = F.lit(tok.ZERO_ADDRESS)
+    mint_or_burn = (F.col("from") == zero) | (F.col("to") == zero)
+    where = mint_or_burn & (F.col("blockchain") == chain) if chain else mint_or_burn
+    erc20 = load(spark, data_dir, "erc20_transfers", as_of, cols, dedupe=True, where=where)
     return tok.token_supply(tok.mint_burn_deltas(erc20))
 
 
@@ -398,8 +415,10 @@ def peak_price(
     return tok.peak_price(minute, since, as_of)
 
 
-def _scorecard_inputs(spark: SparkSession, data_dir: str, as_of: datetime):
-    creations = load(spark, data_dir, "contract_creations", as_of, ["blockchain", "address", "from", "block_time", "tx_hash"], dedupe=True)
+def _scorecard_inputs(spark: SparkSession, data_dir: str, as_of: datetime, chain: str):
+    # Creations of the chain only; copies are removed after this filter.
+    creations = load(spark, data_dir, "contract_creations", as_of, ["blockchain", "address", "from", "block_time", "tx_hash"],
+                     dedupe=True, where=F.col("blockchain") == chain)
     metadata = load(spark, data_dir, "token_metadata", None, ["contract_address", "blockchain", "decimals"], dedupe=True)
     latest = load(spark, data_dir, "latest_prices", as_of, ["contract_address", "price", "minute", "symbol"], dedupe=True)
     minute = load(spark, data_dir, "minute_prices", as_of, ["contract_address", "minute", "price"])
@@ -426,8 +445,8 @@ def deployer_scorecard(
     prepare(spark)
     as_of = to_utc(as_of)
     since = as_of - timedelta(days=days_ago)
-    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of)
-    peaks = tok.peak_price(minute, None if all_time_peak else since, as_of)
+    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of, chain)
+    peaks = tok.peak_price(minute, None if all_time_peak else since, as_of, with_minute=False)
     prices = latest.select(F.col("contract_address").alias("token_address"), F.col("price").alias("current_price_usd")).join(
         peaks.select(F.col("contract_address").alias("token_address"), "peak_price"), "token_address", "left"
     )
@@ -462,8 +481,8 @@ def deployer_scorecard_strict(
     prepare(spark)
     as_of = to_utc(as_of)
     since = as_of - timedelta(days=days_ago)
-    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of)
-    peaks = tok.peak_price(minute, since, as_of)
+    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of, chain)
+    peaks = tok.peak_price(minute, since, as_of, with_minute=False)
     prices = latest.select(F.col("contract_address").alias("token_address"), F.col("price").alias("current_price_usd")).join(
         peaks.select(F.col("contract_address").alias("token_address"), "peak_price"), "token_address", "inner"
     )
@@ -477,7 +496,7 @@ def _clean_token_rows(spark: SparkSession, data_dir: str, as_of: datetime, chain
     price: earliest creation, latest price, smallest non-NULL decimals and
     supply over all chains (``supply_chain`` narrows it)."""
     since = as_of - timedelta(days=days_ago)
-    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of)
+    creations, metadata, latest, minute = _scorecard_inputs(spark, data_dir, as_of, chain)
     recent = creations.filter((F.col("blockchain") == chain) & (F.col("block_time") >= ts(since)))
     first = recent.groupBy(F.col("address").alias("token_address")).agg(
         F.min(F.struct("block_time", "tx_hash", "from")).alias("_c")
@@ -490,7 +509,7 @@ def _clean_token_rows(spark: SparkSession, data_dir: str, as_of: datetime, chain
         .groupBy(F.col("contract_address").alias("token_address"))
         .agg(F.min("decimals").alias("decimals"))
     )
-    peaks = tok.peak_price(minute, peak_since, as_of).select(F.col("contract_address").alias("token_address"), "peak_price")
+    peaks = tok.peak_price(minute, peak_since, as_of, with_minute=False).select(F.col("contract_address").alias("token_address"), "peak_price")
     rows = first.join(price, "token_address", "inner").join(meta, "token_address", "left").join(peaks, "token_address", "left")
     return rows
 

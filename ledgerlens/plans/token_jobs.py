@@ -187,8 +187,8 @@ def new_token_launch_monitor(
     minted amount, distinct receivers, deployer and symbol."""
     prepare(spark)
     as_of = to_utc(as_of)
-    cc = load(spark, data_dir, "contract_creations", as_of, ["blockchain", "address", "from", "block_time", "tx_hash"], dedupe=True)
-    recent = cc.filter(F.col("block_time") >= ts(as_of - timedelta(hours=hours)))
+    recent = load(spark, data_dir, "contract_creations", as_of, ["blockchain", "address", "from", "block_time", "tx_hash"],
+                  dedupe=True, where=F.col("block_time") >= ts(as_of - timedelta(hours=hours)))
     tokens = recent.groupBy("blockchain", F.col("address").alias("token_address")).agg(
         F.min(F.struct("block_time", "tx_hash", "from")).alias("_c")
     ).select("blockchain", "token_address", F.col("_c.from").alias("deployer"), F.col("_c.block_time").alias("created_at"))

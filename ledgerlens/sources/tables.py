@@ -43,6 +43,9 @@ class TableSpec:
     arrival_col: str | None = None
     never_null: tuple[str, ...] = field(default_factory=tuple)
     row_key: str | None = None
+    #: The table holds no row twice, so removing copies is a no-op and is
+    #: skipped (it would cost a full shuffle).
+    unique_rows: bool = False
 
 
 def _schema(*cols: tuple[str, T.DataType]) -> T.StructType:
@@ -109,6 +112,7 @@ TABLES: dict[str, TableSpec] = {
         ("blockchain", "contract_address", "evt_block_number", "evt_block_time", "evt_index", "evt_tx_hash",
          "from", "to"),
         "evt_tx_hash",
+        True,
     ),
     "contract_creations": TableSpec(
         "contract_creations",
@@ -131,6 +135,7 @@ TABLES: dict[str, TableSpec] = {
         "minute", ("contract_address",), (), None,
         ("blockchain", "contract_address", "minute", "price"),
         "contract_address",
+        True,
     ),
     "minute_prices": TableSpec(
         "minute_prices",
@@ -145,6 +150,7 @@ TABLES: dict[str, TableSpec] = {
         None, ("address",), ("address", "category"), None,
         ("address", "blockchain", "category", "created_at", "name"),
         "address",
+        True,
     ),
 }
 
@@ -212,11 +218,16 @@ def load(
     columns: list[str] | None = None,
     dedupe: bool = False,
     normalise: bool = True,
+    where: Column | None = None,
 ) -> DataFrame:
     """Load one chain table for a job.
 
     ``columns``: the columns the job reads (all declared columns when None).
     ``as_of``: rows whose time column is later are dropped.
+    ``where``: a filter applied before copies are removed.  Copies of a record
+    agree on every column except the arrival time, so any filter that does not
+    read the arrival column gives the same result before or after; applied
+    first, it reaches the Parquet scan.
     ``dedupe``: keep one row per record.  Tables whose copies share a key are
     de-duplicated on that key (plus the requested columns are carried along);
     for re-delivered feeds the earliest arrival is kept; other tables use
@@ -240,6 +251,8 @@ def load(
     df = df.select([normalised(spec, c, F.col(f"`{c}`")).alias(c) for c in need])
     if spec.time_col and as_of is not None:
         df = df.filter(F.col(spec.time_col) <= ts(to_utc(as_of)))
+    if where is not None:
+        df = df.filter(where)
     if dedupe:
         df = drop_copies(df, spec)
     return df.select([F.col(f"`{c}`") for c in cols])
@@ -253,6 +266,8 @@ def drop_copies(df: DataFrame, spec: TableSpec) -> DataFrame:
     feeds the row of the earliest arrival is kept, with ties broken on the
     remaining columns so the choice is deterministic.
     """
+    if spec.unique_rows:
+        return df
     if not spec.copy_key:
         return df.dropDuplicates()
     key = list(spec.copy_key)
