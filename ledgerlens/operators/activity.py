@@ -128,8 +128,8 @@ def daily_activity(activity: DataFrame, squared_counts: bool = True) -> DataFram
     """Per day: transactions split by user type, active senders and gas.
 
     With ``squared_counts`` a wallet-day with n transactions adds n squared,
-    reproducing the original report, which joined each wallet-day count back
-    to the wallet's raw transactions of that day.
+    the legacy definition, which weights each wallet-day count by the
+    wallet's raw transactions of that day.
     """
     weight = F.col("tx_count") * F.col("tx_count") if squared_counts else F.col("tx_count")
     new = F.col("user_type") == "New User"

@@ -1,7 +1,7 @@
 """Graph analytics over transfer edges, as iterative DataFrame jobs.
 
 Each algorithm is a loop of joins and aggregations over edge and vertex
-DataFrames.  The driver only counts changed rows to decide when to stop;
+DataFrames.  Spark's driver only counts changed rows to decide when to stop;
 no vertex or edge list is ever collected.  Every iteration's state is
 checkpointed (reliable checkpoint to ``spark.checkpoint.dir``), which cuts
 the lineage so a lost executor recomputes one iteration, not the whole loop.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def plain_sql(name: str) -> str:
     """The plain-SQL statement of job ``name`` (DuckDB dialect)."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text()
 

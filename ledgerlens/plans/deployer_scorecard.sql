@@ -1,6 +1,6 @@
 -- Per deployer of tokens created on base in the last 30 days with a latest
 -- price: tokens, mean market cap, success rate and diagnostic means, with the
--- original multiplicities of repeated creations and prices.
+-- legacy multiplicities of repeated creations and prices.
 WITH cc AS (SELECT DISTINCT * FROM contract_creations WHERE block_time <= TIMESTAMPTZ '2024-01-30 18:00:00+00'),
 recent AS (
   SELECT lower("from") AS creator, lower(address) AS token, block_time, tx_hash FROM cc

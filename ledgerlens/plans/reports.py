@@ -4,7 +4,7 @@ Each job takes ``(spark, data_dir, **options)``, reads the Parquet tables in
 ``data_dir``, and returns the report DataFrame without running it.  Every
 job takes an explicit ``as_of`` (UTC) instead of reading the clock; rows
 timed after ``as_of`` are ignored, so a past run can be replayed exactly.
-Defaults reproduce what the original reports compute; the documented
+Defaults keep the legacy report definitions, quirks included; the documented
 corrections are separate jobs or keyword options.
 """
 
@@ -25,8 +25,8 @@ from ledgerlens.session import prepare
 from ledgerlens.operators.joins import join_small
 from ledgerlens.sources.tables import TABLES, drop_copies, load
 
-#: The wallet the large-transfer report leaves out by default (the original
-#: list's one real address; its other two entries are placeholders).
+#: The wallets the large-transfer report leaves out by default (one real
+#: address; the other two entries are placeholders kept for compatibility).
 DEFAULT_WHALE_EXCLUDE = ("0x3304e22ddaa22bcdc5fca2269b418046ae7b566a", "address2", "address3")
 
 
@@ -145,7 +145,7 @@ def daily_user_metrics(
 
     new addresses (first-seen over all history), their 7-row mean, new-user
     and old-user transactions, active senders, gas, 7-row retention and daily
-    growth.  Defaults reproduce the original report: transaction counts are
+    growth.  Defaults keep the legacy definition: transaction counts are
     squared per wallet-day, the activity range ends at yesterday's midnight
     instant, and only days with both new addresses and activity appear.
     ``true_counts``, ``full_last_day`` and ``fill_days`` switch each of those
@@ -220,7 +220,7 @@ def gas_by_period(
     disjoint_previous: bool = False,
 ) -> DataFrame:
     """Gas units / 1e18 on ``chain`` over five trailing periods.  By default
-    "Previous 24 Hours" spans the last 48 hours, as originally computed;
+    "Previous 24 Hours" spans the last 48 hours (the legacy definition);
     ``disjoint_previous`` bounds it to the 24 hours before the last 24."""
     prepare(spark)
     as_of = to_utc(as_of)
@@ -439,7 +439,7 @@ def deployer_scorecard(
     days that have a latest price: tokens created, mean market cap, success
     rate (peak valuation at least ``success_usd``) and diagnostic means.
 
-    Reproduces the original multiplicities: repeated creation and price rows
+    Keeps the legacy multiplicities: repeated creation and price rows
     multiply a token's rows in the means and the success rate.
     """
     prepare(spark)

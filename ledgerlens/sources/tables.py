@@ -203,11 +203,15 @@ def normalised(spec: TableSpec, col: str, source: Column | None = None) -> Colum
 
 
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The Parquet table as stored, read with its declared column list checked."""
+    """The table's rows as stored (no normalisation), in its declared schema.
+
+    The file's own schema is checked first, so a missing column fails instead
+    of reading as NULL; then exactly the declared columns are selected and cast
+    to the declared types (extra columns are dropped)."""
     spec = TABLES[name]
     df = spark.read.parquet(table_path(data_dir, name))
     check_columns(df, spec, [f.name for f in spec.schema.fields])
-    return df
+    return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
 
 def load(

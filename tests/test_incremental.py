@@ -5,11 +5,11 @@ from datetime import date, datetime, timezone
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
 from ledgerlens.plans import incremental as inc
-from ledgerlens.plans import reference_sql, reports
+from ledgerlens.plans import plain_sql, reports
 
 
 def _check(df, sf, name):
-    cols, expected = rows_of_duck(duck(sf), reference_sql(name))
+    cols, expected = rows_of_duck(duck(sf), plain_sql(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
 

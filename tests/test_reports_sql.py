@@ -8,7 +8,7 @@ from ledgerlens.plans import flows as fl
 from ledgerlens.plans import graph_jobs as gj
 from ledgerlens.plans import loading as ld
 from ledgerlens.plans import token_jobs as tj
-from ledgerlens.plans import reference_sql, reports
+from ledgerlens.plans import plain_sql, reports
 
 JOBS = {
     "active_address_count": reports.active_address_count,
@@ -81,7 +81,7 @@ ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_sql(spark, sf001, name):
     df = JOBS[name](spark, sf001)
-    cols, expected = rows_of_duck(duck(sf001), reference_sql(name))
+    cols, expected = rows_of_duck(duck(sf001), plain_sql(name))
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected, ordered=name in ORDERED, rel=1e-9)
 
@@ -92,7 +92,7 @@ def test_taint_matches_sql_where_seeds_send(spark):
 
     d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     df = gj.token_flow_fixpoint_taint(spark, d)
-    cols, expected = rows_of_duck(duck(d), reference_sql("token_flow_fixpoint_taint"))
+    cols, expected = rows_of_duck(duck(d), plain_sql("token_flow_fixpoint_taint"))
     assert expected
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
