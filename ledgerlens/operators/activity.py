@@ -162,6 +162,14 @@ def daily_metrics(wallet_days_df: DataFrame, new_user_days: int = 7, squared_cou
     )
 
 
+def daily_transactions_by_user_type(wallet_days_df: DataFrame, new_user_days: int = 7, squared_counts: bool = True) -> DataFrame:
+    """Per day: new-user, old-user and total transactions of the active
+    wallet-days (squared per wallet-day by default, as in the daily table)."""
+    return daily_activity(wallet_day_activity(wallet_days_df, new_user_days), squared_counts).select(
+        "day", "new_user_transactions", "old_user_transactions", "daily_transactions"
+    )
+
+
 def daily_active_addresses(txs: DataFrame, sender: str = "from", time_col: str = "block_time") -> DataFrame:
     """Distinct non-NULL senders per UTC day."""
     return (

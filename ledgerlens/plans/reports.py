@@ -114,6 +114,20 @@ def wallet_day_activity(
     return act.wallet_day_activity(wd, new_user_days)
 
 
+def daily_transactions_by_user_type(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base", new_user_days: int = 7
+) -> DataFrame:
+    """Per day of the last year up to yesterday's midnight: transactions of
+    new and old users and their total (squared per wallet-day, as in the daily
+    table)."""
+    prepare(spark)
+    as_of = to_utc(as_of)
+    today = utc_midnight(as_of)
+    txs = _evm_txs(spark, data_dir, as_of, chain, ["from", "block_time", "gas_used"], dedupe=False)
+    wd = act.wallet_days(txs, today - timedelta(days=365), today - timedelta(days=1))
+    return act.daily_transactions_by_user_type(wd, new_user_days)
+
+
 def daily_active_addresses(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base"
 ) -> DataFrame:
@@ -328,6 +342,18 @@ def whale_transfers_with_balances(
     ).select(*cols_out)
 
 
+def large_transfers(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base", min_usd: float = 1_000_000
+) -> DataFrame:
+    """EVM token transfers on ``chain`` above ``min_usd`` since yesterday's
+    midnight (one delivery per transfer, the earliest)."""
+    prepare(spark)
+    as_of = to_utc(as_of)
+    since = utc_midnight(as_of) - timedelta(days=1)
+    cond = (F.col("blockchain") == chain) & (F.col("block_time") >= ts(since)) & (F.col("amount_usd") > F.lit(float(min_usd)))
+    return load(spark, data_dir, "evm_token_transfers", as_of, None, dedupe=True, where=cond)
+
+
 def whale_transfers_by_token_address(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
     """Large transfers with balances keyed by token contract, not symbol."""
     return whale_transfers_with_balances(spark, data_dir, by_token_address=True, **kw)
@@ -397,6 +423,15 @@ def _supply(spark: SparkSession, data_dir: str, as_of: datetime | None, chain: s
     return tok.token_supply(tok.mint_burn_deltas(erc20))
 
 
+def mint_burn_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every mint (+value) and burn (-value) row of every token, all chains."""
+    prepare(spark)
+    zero = F.lit(tok.ZERO_ADDRESS)
+    erc20 = load(spark, data_dir, "erc20_transfers", None, ["contract_address", "from", "to", "value"],
+                 where=(F.col("from") == zero) | (F.col("to") == zero))
+    return tok.mint_burn_deltas(erc20)
+
+
 def token_supply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net minted raw supply of every token over all chains and all rows."""
     prepare(spark)
@@ -425,6 +460,18 @@ def _scorecard_inputs(spark: SparkSession, data_dir: str, as_of: datetime, chain
     return creations, metadata, latest, minute
 
 
+def token_price_lookup(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base", days_ago: int = 30
+) -> DataFrame:
+    """Each token creation on ``chain`` with its latest price(s) and its peak
+    minute price over the last ``days_ago`` days (NULL when unpriced)."""
+    prepare(spark)
+    as_of = to_utc(as_of)
+    creations, _, latest, minute = _scorecard_inputs(spark, data_dir, as_of, chain)
+    peaks = tok.peak_price(minute, as_of - timedelta(days=days_ago), as_of, with_minute=False)
+    return tok.token_price_lookup(creations, latest, peaks, chain)
+
+
 def deployer_scorecard(
     spark: SparkSession,
     data_dir: str,

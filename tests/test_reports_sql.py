@@ -41,6 +41,10 @@ JOBS = {
     "deployer_scorecard_strict": reports.deployer_scorecard_strict,
     "deployer_scorecard_clean_inputs": reports.deployer_scorecard_clean_inputs,
     "token_market_cap": reports.token_market_cap,
+    "daily_transactions_by_user_type": reports.daily_transactions_by_user_type,
+    "large_transfers": reports.large_transfers,
+    "mint_burn_deltas": reports.mint_burn_deltas,
+    "token_price_lookup": reports.token_price_lookup,
     "multichain_daily_activity": ca.multichain_daily_activity,
     "cohort_retention_weekly": ca.cohort_retention_weekly,
     "wallet_lifecycle_status": ca.wallet_lifecycle_status,
