@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.session import shared_dir
 
-#: Upper bound on iterations of the fixed-point loops (each stops earlier
-#: as soon as nothing changes).
-MAX_ITERATIONS = 100
+#: Relative error allowed on every PageRank value at the fixed point.
+PAGERANK_REL_ERROR = 1e-4
 
 
 def _cut(df: DataFrame) -> DataFrame:
@@ -45,7 +44,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     e = _cut(undirected_edges(edges))
     labels = e.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("nbr_min"))
     labels = _cut(labels.select("vertex", F.least("vertex", "nbr_min").alias("component")))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         spread = e.join(labels.withColumnRenamed("vertex", "dst"), "dst").groupBy(F.col("src").alias("vertex")).agg(
             F.min("component").alias("c1")
         )
@@ -63,12 +62,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, rel_error: float = PAGERANK_REL_ERROR) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport and the
     rank of vertices without out-edges spread uniformly.
 
-    Input: (src, dst, weight).  Output: vertex, rank (summing to 1).  Rounds
-    stop when the total absolute change falls below ``tol``.
+    Input: (src, dst, weight).  Output: vertex, rank (summing to 1).
+
+    The power iteration contracts by ``damping`` per round in L1, so after a
+    round that moved the vector by ``delta`` the distance to the fixed point
+    is at most ``delta * damping / (1 - damping)``.  Every rank is at least
+    ``(1 - damping) / N``, so rounds stop once that bound is below
+    ``rel_error`` times the smallest possible rank: each returned rank is
+    then within ``rel_error`` of its exact value, at any graph size.
     """
     spark = edges.sparkSession
     w = edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
@@ -79,8 +84,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
     if n == 0:
         return spark.createDataFrame([], "vertex string, rank double")
     has_out = out_w.select(F.col("src").alias("vertex"), F.lit(True).alias("has_out"))
+    tol = rel_error * (1.0 - damping) ** 2 / (damping * n)
     ranks = _cut(vertices.withColumn("rank", F.lit(1.0 / n)))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         # The rank held by vertices without out-edges: one number per round.
         dangling = ranks.join(has_out, "vertex", "left").filter(F.col("has_out").isNull()).agg(F.sum("rank")).first()[0] or 0.0
         contrib = trans.join(ranks.withColumnRenamed("vertex", "src"), "src").groupBy(F.col("dst").alias("vertex")).agg(
@@ -93,7 +99,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-12) -> Dat
         new = _cut(new)
         delta = new.join(ranks.withColumnRenamed("rank", "old"), "vertex").agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0]
         ranks = new
-        if delta is not None and delta < tol:
+        if (delta or 0.0) <= tol:
             break
     return ranks
 
@@ -124,12 +130,13 @@ def time_respecting_taint(seeds: DataFrame, transfers: DataFrame, blocked: DataF
 
     A transfer (src -> dst at t) taints dst at t when src was tainted at or
     before t; seeds are tainted from the start of time; ``blocked`` vertices
-    are never tainted.  Relaxation rounds repeat until no taint time moves.
-    Output: vertex, tainted_at (NULL for seeds).
+    are never tainted.  Relaxation rounds repeat until no taint time moves
+    (taint times only move earlier, among the finitely many transfer times,
+    so this ends).  Output: vertex, tainted_at (NULL for seeds).
     """
     t = _cut(transfers.select("src", "dst", "t").join(blocked.select(F.col("vertex").alias("dst")), "dst", "left_anti"))
     taint = _cut(seeds.select(F.col("seed").alias("vertex"), F.lit(None).cast("timestamp").alias("tainted_at"), F.lit(True).alias("is_seed")))
-    for _ in range(MAX_ITERATIONS):
+    while True:
         src_state = taint.select(F.col("vertex").alias("src"), F.col("tainted_at").alias("src_at"))
         reach = t.join(src_state, "src").filter(F.col("src_at").isNull() | (F.col("t") >= F.col("src_at")))
         best = reach.groupBy(F.col("dst").alias("vertex")).agg(F.min("t").alias("cand"))
