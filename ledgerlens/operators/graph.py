@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import shared_dir
+from ledgerlens.session import materialize
 
 #: Relative error allowed on every PageRank value at the fixed point.
 PAGERANK_REL_ERROR = 1e-4
@@ -23,8 +23,7 @@ PAGERANK_REL_ERROR = 1e-4
 
 def _cut(df: DataFrame) -> DataFrame:
     """Materialise ``df`` to the shared checkpoint folder and drop its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
