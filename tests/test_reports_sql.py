@@ -3,6 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
+from ledgerlens.plans import blocks as bl
 from ledgerlens.plans import chain_activity as ca
 from ledgerlens.plans import flows as fl
 from ledgerlens.plans import graph_jobs as gj
@@ -75,11 +76,20 @@ JOBS = {
     "token_flow_fixpoint_taint": gj.token_flow_fixpoint_taint,
     "quarantine_invalid_rows": ld.quarantine_invalid_rows,
     "load_chain_sources": ld.load_chain_sources,
+    "moving_average": bl.moving_average,
+    "lagged_ratio": bl.lagged_ratio,
+    "growth_rate": bl.growth_rate,
+    "trailing_period_totals": bl.trailing_period_totals,
+    "bounded_period_totals": bl.bounded_period_totals,
+    "exclude_addresses": bl.exclude_addresses,
+    "token_success": bl.token_success,
+    "deployer_rollup": bl.deployer_rollup,
 }
 
 ORDERED = {"gas_by_period", "gas_by_period_disjoint", "fees_by_period", "latest_whale_transfers",
            "latest_whale_transfers_rolling", "daily_user_metrics", "daily_user_metrics_true_counts",
-           "daily_user_metrics_full_last_day", "daily_user_metrics_filled_days"}
+           "daily_user_metrics_full_last_day", "daily_user_metrics_filled_days",
+           "trailing_period_totals", "bounded_period_totals"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -100,3 +110,15 @@ def test_taint_matches_sql_where_seeds_send(spark):
     assert expected
     assert df.columns == cols
     assert_same_rows(rows_of_spark(df), expected)
+
+
+@pytest.mark.parametrize("name", sorted(JOBS))
+def test_job_matches_sql_on_odd_rows(spark, name):
+    """The small tables with NULLs, repeated rows and repeated keys."""
+    import os
+
+    d = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    df = JOBS[name](spark, d)
+    cols, expected = rows_of_duck(duck(d), plain_sql(name))
+    assert df.columns == cols
+    assert_same_rows(rows_of_spark(df), expected, ordered=name in ORDERED, rel=1e-9)
