@@ -100,6 +100,38 @@ def top_token_holders(spark: SparkSession, data_dir: str, as_of: datetime = DEFA
     )
 
 
+def token_holder_concentration(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 10) -> DataFrame:
+    """How concentrated each token's positive balances are: holders, the
+    Herfindahl-Hirschman index of holder shares (sum of squared shares: 1
+    when one wallet holds everything, 1/holders when all hold the same), the
+    percentage held by the ``k`` largest holders and by the largest one.
+
+    Every figure but the top-``k`` share is a plain per-token aggregate with
+    partial aggregation; the top-``k`` share sums a rank-filtered window that
+    Spark limits inside each task before the shuffle, so a token held by a
+    large share of all wallets is never gathered into one task."""
+    prepare(spark)
+    bal = holder_balances(_erc20(spark, data_dir, to_utc(as_of))).filter(F.col("balance") > 0)
+    key = ["blockchain", "contract_address"]
+    stats = bal.groupBy(*key).agg(
+        F.count(F.lit(1)).alias("holders"),
+        F.sum("balance").alias("_total"),
+        F.sum(F.col("balance") * F.col("balance")).alias("_squares"),
+        F.max("balance").alias("_largest"),
+    )
+    w = Window.partitionBy(*key).orderBy(F.col("balance").desc(), F.col("holder").asc())
+    top = bal.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= k)
+    top = top.groupBy(*key).agg(F.sum("balance").alias("_top"))
+    total = F.col("_total")
+    return stats.join(top, key).select(
+        *key,
+        "holders",
+        (F.col("_squares") / (total * total)).alias("hhi"),
+        (F.col("_top") * F.lit(100.0) / total).alias("top_share_pct"),
+        (F.col("_largest") * F.lit(100.0) / total).alias("largest_share_pct"),
+    )
+
+
 def token_market_cap_ranking(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, k: int = 100) -> DataFrame:
     """The ``k`` tokens with the largest market cap from latest prices,
     net supply and decimals (18 when unknown); ties to the smaller address."""

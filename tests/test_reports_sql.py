@@ -60,6 +60,7 @@ JOBS = {
     "token_holder_balances": tj.token_holder_balances,
     "token_holder_counts": tj.token_holder_counts,
     "top_token_holders": tj.top_token_holders,
+    "token_holder_concentration": tj.token_holder_concentration,
     "token_market_cap_ranking": tj.token_market_cap_ranking,
     "token_price_ohlc_hourly": tj.token_price_ohlc_hourly,
     "token_supply_history_daily": tj.token_supply_history_daily,

@@ -205,3 +205,33 @@ def test_repeated_price_multiplies_rows_g6(spark):
     assert p["success_rate"] == pytest.approx(200 / 3)
     clean = {r["deployer"]: r for r in reports.deployer_scorecard_clean_inputs(spark, d).collect()}[addr("p")]
     assert clean["success_rate"] == 50.0
+
+
+def test_holder_concentration_by_hand(spark):
+    from ledgerlens.plans import token_jobs
+
+    zero = "0x" + "0" * 40
+    tok_one, tok_even, tok_mixed = addr("t1"), addr("t2"), addr("t3")
+    moves = [
+        # t1: one holder ends with everything (minted 10, moved on once).
+        (tok_one, zero, addr("a"), "10"), (tok_one, addr("a"), addr("b"), "10"),
+        # t2: four holders with 5 each.
+        *[(tok_even, zero, addr(h), "5") for h in "cdef"],
+        # t3: balances 6, 3, 1 and one negative holder, which is left out.
+        (tok_mixed, zero, addr("g"), "6"), (tok_mixed, zero, addr("h"), "3"),
+        (tok_mixed, addr("x"), addr("i"), "1"),
+        # A transfer without a value counts for nothing.
+        (tok_mixed, zero, addr("j"), None),
+    ]
+    rows = [
+        {"blockchain": "base", "contract_address": c, "evt_block_number": i, "evt_block_time": t("01-10"),
+         "evt_index": 0, "evt_tx_hash": f"0x{i:064x}", "from": f, "to": to, "value": v}
+        for i, (c, f, to, v) in enumerate(moves)
+    ]
+    d = write(spark, {"erc20_transfers": rows})
+    got = {r.contract_address: r for r in token_jobs.token_holder_concentration(spark, d, k=2).collect()}
+    assert got[tok_one].holders == 1 and got[tok_one].hhi == 1.0 and got[tok_one].top_share_pct == 100.0
+    assert got[tok_even].holders == 4 and math.isclose(got[tok_even].hhi, 0.25)
+    assert math.isclose(got[tok_even].top_share_pct, 50.0) and math.isclose(got[tok_even].largest_share_pct, 25.0)
+    assert got[tok_mixed].holders == 3 and math.isclose(got[tok_mixed].hhi, (36 + 9 + 1) / 100)
+    assert math.isclose(got[tok_mixed].top_share_pct, 90.0) and math.isclose(got[tok_mixed].largest_share_pct, 60.0)
