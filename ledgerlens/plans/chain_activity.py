@@ -19,9 +19,13 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import strip_leading_zeros, wei_greater_than
 from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc, ts
+from ledgerlens.operators.joins import join_small
 from ledgerlens.session import prepare
 from ledgerlens.sources.tables import load
 
+#: Category of senders without an address label.
+UNLABELLED = "unlabelled"
+
 
 def _txs(spark, data_dir, as_of, columns, dedupe=True, chain=None, since=None):
     """Transactions up to ``as_of``; chain and start filters are applied before
@@ -73,17 +77,28 @@ def cohort_retention_weekly(
     for each later week, how many of them were active."""
     prepare(spark)
     txs = _txs(spark, data_dir, to_utc(as_of), ["from", "block_time"], dedupe=False, chain=chain)
+    return _retention(_sender_weeks(txs), [])
+
+
+def _sender_weeks(txs: DataFrame) -> DataFrame:
+    """One row per (sender, Monday-based week it sent in), with the sender's
+    first week and the whole weeks since it.  The window runs over one
+    sender's weeks, so its size is bounded by the calendar, not the data."""
     weeks = (
         txs.filter(F.col("from").isNotNull())
         .select(F.col("from").alias("address"), F.to_date(F.date_trunc("week", "block_time")).alias("week"))
         .distinct()
     )
     weeks = weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("address")))
-    weeks = weeks.withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
-    active = weeks.groupBy("cohort_week", "week_offset").agg(F.count(F.lit(1)).alias("active_senders"))
-    sizes = active.filter(F.col("week_offset") == 0).select("cohort_week", F.col("active_senders").alias("cohort_size"))
-    return active.join(sizes, "cohort_week").select(
-        "cohort_week",
+    return weeks.withColumn("week_offset", (F.datediff("week", "cohort_week") / 7).cast("int"))
+
+
+def _retention(weeks: DataFrame, group_cols: list[str]) -> DataFrame:
+    keys = [*group_cols, "cohort_week"]
+    active = weeks.groupBy(*keys, "week_offset").agg(F.count(F.lit(1)).alias("active_senders"))
+    sizes = active.filter(F.col("week_offset") == 0).select(*keys, F.col("active_senders").alias("cohort_size"))
+    return active.join(sizes, keys).select(
+        *keys,
         "week_offset",
         "cohort_size",
         "active_senders",
@@ -91,6 +106,29 @@ def cohort_retention_weekly(
     )
 
 
+def wallet_retention_by_label(
+    spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base"
+) -> DataFrame:
+    """Weekly cohort retention split by the senders' address-label category
+    on ``chain`` (trimmed, lowercase), to compare exchanges, bots and retail
+    wallets.  A sender with several categories counts in each; a sender
+    without a label counts under ``unlabelled``.  Columns: category, then
+    those of the weekly cohort retention."""
+    prepare(spark)
+    as_of = to_utc(as_of)
+    txs = _txs(spark, data_dir, as_of, ["from", "block_time"], dedupe=False, chain=chain)
+    labels = load(spark, data_dir, "address_labels", None, ["address", "blockchain", "category"])
+    cats = (
+        labels.filter(F.col("blockchain") == chain)
+        .select("address", F.lower(F.trim("category")).alias("category"))
+        .filter(F.col("category").isNotNull())
+        .distinct()
+    )
+    weeks = join_small(_sender_weeks(txs), cats, "address", "left")
+    weeks = weeks.withColumn("category", F.coalesce("category", F.lit(UNLABELLED)))
+    return _retention(weeks, ["category"])
+
+
 def wallet_lifecycle_status(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base"
 ) -> DataFrame:

@@ -48,6 +48,7 @@ JOBS = {
     "token_price_lookup": reports.token_price_lookup,
     "multichain_daily_activity": ca.multichain_daily_activity,
     "cohort_retention_weekly": ca.cohort_retention_weekly,
+    "wallet_retention_by_label": ca.wallet_retention_by_label,
     "wallet_lifecycle_status": ca.wallet_lifecycle_status,
     "dormant_wallet_reactivations": ca.dormant_wallet_reactivations,
     "transaction_type_distribution": ca.transaction_type_distribution,
