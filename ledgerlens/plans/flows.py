@@ -116,6 +116,64 @@ def exchange_net_flows(
     return out.withColumn("net_usd", F.col("inflow_usd") - F.col("outflow_usd"))
 
 
+def exchange_deposit_clusters(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = DEFAULT_AS_OF,
+    category: str = "cex",
+    min_share: float = 0.8,
+) -> DataFrame:
+    """Deposit wallets grouped by the exchange they feed.
+
+    A wallet that is not itself labelled ``category`` is a deposit wallet of
+    exchange wallet ``e`` when the USD it sent to ``e`` is at least
+    ``min_share`` of the USD it received, over all token transfers up to
+    ``as_of`` (``e`` being the exchange it sent the most to; ties to the
+    smaller address).  One row per chain and exchange wallet with at least
+    one deposit wallet: exchange_address, exchange_name (smallest label
+    name), deposit_wallets, forwarded_usd (their USD sent to it) and
+    deposit_inflow_usd (their USD received).
+
+    Every step is a grouped sum keyed by wallet or (wallet, exchange), so an
+    exchange receiving a large share of all transfers is reduced inside each
+    task before the shuffle; the exchange list joins as a checked broadcast.
+    """
+    prepare(spark)
+    tt = _transfers(spark, data_dir, to_utc(as_of), ["blockchain", "tx_hash", "evt_index", "from", "to", "amount_usd"])
+    tt = tt.filter(
+        F.col("amount_usd").isNotNull() & F.col("from").isNotNull() & F.col("to").isNotNull() & (F.col("from") != F.col("to"))
+    )
+    labels = load(spark, data_dir, "address_labels", None, ["address", "category", "name"])
+    exchanges = labelled_addresses(labels, [category])
+    inflow = join_small(
+        tt.groupBy("blockchain", F.col("to").alias("address")).agg(F.sum("amount_usd").alias("inflow_usd")),
+        exchanges, "address", "left_anti",
+    )
+    sent = join_small(tt, exchanges.withColumnRenamed("address", "to"), "to", "left_semi")
+    per = sent.groupBy("blockchain", F.col("from").alias("address"), F.col("to").alias("exchange")).agg(
+        F.sum("amount_usd").alias("usd")
+    )
+    # Largest amount first, then the smaller exchange address.
+    best = per.groupBy("blockchain", "address").agg(
+        F.min(F.struct((-F.col("usd")).alias("neg_usd"), F.col("exchange").alias("exchange"))).alias("_b")
+    ).select("blockchain", "address", F.col("_b.exchange").alias("exchange"), (-F.col("_b.neg_usd")).alias("forwarded_usd"))
+    deposits = best.join(inflow, ["blockchain", "address"]).filter(
+        (F.col("inflow_usd") > 0) & (F.col("forwarded_usd") >= F.lit(float(min_share)) * F.col("inflow_usd"))
+    )
+    out = deposits.groupBy("blockchain", F.col("exchange").alias("exchange_address")).agg(
+        F.count(F.lit(1)).alias("deposit_wallets"),
+        F.sum("forwarded_usd").alias("forwarded_usd"),
+        F.sum("inflow_usd").alias("deposit_inflow_usd"),
+    )
+    cat = category.strip().lower()
+    names = labels.filter(F.lower(F.trim("category")) == F.lit(cat)).groupBy(
+        F.col("address").alias("exchange_address")
+    ).agg(F.min("name").alias("exchange_name"))
+    return join_small(out, names, "exchange_address", "left").select(
+        "blockchain", "exchange_address", "exchange_name", "deposit_wallets", "forwarded_usd", "deposit_inflow_usd"
+    )
+
+
 def whale_wallet_profiles(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, min_usd: float = 1_000_000
 ) -> DataFrame:

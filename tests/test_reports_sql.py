@@ -69,6 +69,7 @@ JOBS = {
     "new_token_launch_monitor": tj.new_token_launch_monitor,
     "daily_whale_volume_by_token": fl.daily_whale_volume_by_token,
     "exchange_net_flows": fl.exchange_net_flows,
+    "exchange_deposit_clusters": fl.exchange_deposit_clusters,
     "whale_wallet_profiles": fl.whale_wallet_profiles,
     "address_exclusion_filter": fl.address_exclusion_filter,
     "dedupe_token_transfers": fl.dedupe_token_transfers,
