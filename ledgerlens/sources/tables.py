@@ -171,10 +171,26 @@ class SchemaError(ValueError):
     """A source lacks a required column or holds it with an incompatible type."""
 
 
+#: Prefix of a data location that names a catalog database rather than a
+#: folder: ``catalog:<database>`` reads ``spark.table("<database>.<table>")``
+#: (``catalog:`` alone reads unqualified names, such as temporary views).
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The stored table ``name`` at ``data_dir``: ``<data_dir>/<name>.parquet``
+    for a folder, or the catalog table for a ``catalog:`` location, whose
+    partitioning and statistics then reach the planner as they are."""
+    if data_dir.startswith(CATALOG_PREFIX):
+        db = data_dir[len(CATALOG_PREFIX):].strip().strip(".")
+        return spark.table(f"{db}.{name}" if db else name)
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def check_columns(df: DataFrame, spec: TableSpec, columns: list[str]) -> None:
     present = {f.name: f.dataType for f in df.schema.fields}
     declared = {f.name: f.dataType for f in spec.schema.fields}
@@ -209,7 +225,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     of reading as NULL; then exactly the declared columns are selected and cast
     to the declared types (extra columns are dropped)."""
     spec = TABLES[name]
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = read_source(spark, data_dir, name)
     check_columns(df, spec, [f.name for f in spec.schema.fields])
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
@@ -250,7 +266,7 @@ def load(
         need = need + [spec.time_col]
     if spec.name == "address_labels" and "address" in need and "blockchain" not in need:
         need = need + ["blockchain"]
-    df = spark.read.parquet(table_path(data_dir, name))
+    df = read_source(spark, data_dir, name)
     check_columns(df, spec, need)
     df = df.select([normalised(spec, c, F.col(f"`{c}`")).alias(c) for c in need])
     if spec.time_col and as_of is not None:
