@@ -235,3 +235,42 @@ def test_holder_concentration_by_hand(spark):
     assert math.isclose(got[tok_even].top_share_pct, 50.0) and math.isclose(got[tok_even].largest_share_pct, 25.0)
     assert got[tok_mixed].holders == 3 and math.isclose(got[tok_mixed].hhi, (36 + 9 + 1) / 100)
     assert math.isclose(got[tok_mixed].top_share_pct, 90.0) and math.isclose(got[tok_mixed].largest_share_pct, 60.0)
+
+
+def test_exchange_deposit_clusters_by_hand(spark):
+    from ledgerlens.plans import flows
+
+    ex1, ex2 = addr("ex1"), addr("ex2")
+    # Made-up label rows for two exchange hot wallets.
+    labels = [
+        {"address": ex1, "blockchain": "base", "category": " CEX ", "name": "Made-up Exchange One", "created_at": t("01-01")},
+        {"address": ex2, "blockchain": "base", "category": "cex", "name": "Made-up Exchange Two", "created_at": t("01-01")},
+    ]
+    moves = [
+        # d1 receives 100, sends exactly 80 to ex1: a deposit wallet (the bound is inclusive).
+        (addr("s"), addr("d1"), 100.0), (addr("d1"), ex1, 80.0),
+        # d2 receives 100, sends 79.9 to ex1: not one.
+        (addr("s"), addr("d2"), 100.0), (addr("d2"), ex1, 79.9),
+        # d3 sends 90 to each exchange: a tie goes to the smaller address.
+        (addr("s"), addr("d3"), 100.0), (addr("d3"), ex1, 90.0), (addr("d3"), ex2, 90.0),
+        # ex2 itself forwards everything to ex1 but is an exchange, so not a depositor.
+        (ex2, ex1, 500.0),
+        # d4 only sends: no inflow, so no share.
+        (addr("d4"), ex1, 10.0),
+        # A transfer without a USD value counts for nothing.
+        (addr("s"), addr("d5"), None), (addr("d5"), ex1, 1.0),
+    ]
+    rows = [
+        {"blockchain": "base", "tx_hash": f"0x{i:064x}", "evt_index": 0, "block_time": t("01-10"), "tx_from": f, "tx_to": to,
+         "from": f, "to": to, "contract_address": addr("tok"), "symbol": "TOK", "amount": 1.0, "amount_usd": usd,
+         "ingested_at": t("01-10")}
+        for i, (f, to, usd) in enumerate(moves)
+    ]
+    d = write(spark, {"evm_token_transfers": rows, "address_labels": labels})
+    got = {r.exchange_address: r for r in flows.exchange_deposit_clusters(spark, d).collect()}
+    assert ex1 < ex2
+    # d1 at exactly 80% and d3 by the tie; ex2, d2, d4 and d5 are not deposit wallets.
+    assert set(got) == {ex1}
+    assert got[ex1].deposit_wallets == 2
+    assert got[ex1].forwarded_usd == 170.0 and got[ex1].deposit_inflow_usd == 200.0
+    assert got[ex1].exchange_name == "Made-up Exchange One"
