@@ -274,3 +274,35 @@ def test_exchange_deposit_clusters_by_hand(spark):
     assert got[ex1].deposit_wallets == 2
     assert got[ex1].forwarded_usd == 170.0 and got[ex1].deposit_inflow_usd == 200.0
     assert got[ex1].exchange_name == "Made-up Exchange One"
+
+
+def test_wallet_retention_by_label_by_hand(spark):
+    from ledgerlens.plans import chain_activity
+
+    # Made-up labels: a is both a bot and retail, b is retail, c has no label.
+    labels = [
+        {"address": addr("a"), "blockchain": "base", "category": "trading_bot", "name": "made-up", "created_at": t("01-01")},
+        {"address": addr("a"), "blockchain": "base", "category": " Retail", "name": "made-up", "created_at": t("01-01")},
+        {"address": addr("b"), "blockchain": "base", "category": "retail", "name": "made-up", "created_at": t("01-01")},
+        # A label on another chain does not apply on base.
+        {"address": addr("c"), "blockchain": "ethereum", "category": "retail", "name": "made-up", "created_at": t("01-01")},
+    ]
+    # Weeks start on Mondays: 2024-01-01, 01-08, 01-15.
+    txs = [
+        tx(addr("a"), t("01-02")), tx(addr("a"), t("01-09")),
+        tx(addr("b"), t("01-03")), tx(addr("b"), t("01-17")),
+        tx(addr("c"), t("01-04")), tx(addr("c"), t("01-05")),
+    ]
+    d = write(spark, {"evm_transactions": txs, "address_labels": labels})
+    got = {
+        (r.category, str(r.cohort_week), r.week_offset): (r.cohort_size, r.active_senders, r.retention_pct)
+        for r in chain_activity.wallet_retention_by_label(spark, d).collect()
+    }
+    assert got == {
+        ("trading_bot", "2024-01-01", 0): (1, 1, 100.0),
+        ("trading_bot", "2024-01-01", 1): (1, 1, 100.0),
+        ("retail", "2024-01-01", 0): (2, 2, 100.0),
+        ("retail", "2024-01-01", 1): (2, 1, 50.0),
+        ("retail", "2024-01-01", 2): (2, 1, 50.0),
+        ("unlabelled", "2024-01-01", 0): (1, 1, 100.0),
+    }
