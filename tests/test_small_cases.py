@@ -306,3 +306,50 @@ def test_wallet_retention_by_label_by_hand(spark):
         ("retail", "2024-01-01", 2): (2, 1, 50.0),
         ("unlabelled", "2024-01-01", 0): (1, 1, 100.0),
     }
+
+
+def test_deployer_rollup_by_hand(spark):
+    from ledgerlens.plans import blocks
+
+    zero = "0x" + "0" * 40
+    tok_a, tok_b, tok_old = addr("ta"), addr("tb"), addr("to")
+    dev, dev2 = addr("dev"), addr("dev2")
+    creations = [
+        # tok_a is created on base and again on arbitrum (same address), by dev.
+        {"blockchain": "base", "address": tok_a, "from": dev, "block_time": t("01-20"), "block_number": 1, "tx_hash": "0x" + "1" * 64},
+        {"blockchain": "arbitrum", "address": tok_a, "from": dev, "block_time": t("01-21"), "block_number": 2, "tx_hash": "0x" + "2" * 64},
+        # tok_b on base by dev2, created twice (a copy): counted once.
+        {"blockchain": "base", "address": tok_b, "from": dev2, "block_time": t("01-22"), "block_number": 3, "tx_hash": "0x" + "3" * 64},
+        {"blockchain": "base", "address": tok_b, "from": dev2, "block_time": t("01-22"), "block_number": 3, "tx_hash": "0x" + "3" * 64},
+        # Created before the 30-day look-back: left out.
+        {"blockchain": "base", "address": tok_old, "from": dev, "block_time": datetime(2023, 11, 1, tzinfo=UTC), "block_number": 0, "tx_hash": "0x" + "4" * 64},
+    ]
+    latest = [
+        {"contract_address": c, "blockchain": "base", "symbol": "T", "price": p, "minute": t("01-30", "12:00")}
+        for c, p in [(tok_a, 2.0), (tok_b, 0.5), (tok_old, 1.0)]
+    ]
+    minute = [
+        {"contract_address": tok_a, "blockchain": "base", "minute": t("01-25"), "price": 3.0, "symbol": "T"},
+        {"contract_address": tok_b, "blockchain": "base", "minute": t("01-25"), "price": 0.5, "symbol": "T"},
+    ]
+    # Decimals 0 for tok_a on base only; elsewhere 18 is assumed.
+    meta = [{"contract_address": tok_a, "blockchain": "base", "symbol": "T", "name": "T", "decimals": 0}]
+    mints = [
+        {"blockchain": "base", "contract_address": tok_a, "evt_block_number": 1, "evt_block_time": t("01-20"), "evt_index": 0,
+         "evt_tx_hash": "0x" + "5" * 64, "from": zero, "to": dev, "value": "1000"},
+        {"blockchain": "base", "contract_address": tok_b, "evt_block_number": 3, "evt_block_time": t("01-22"), "evt_index": 0,
+         "evt_tx_hash": "0x" + "6" * 64, "from": zero, "to": dev2, "value": "4" + "0" * 21},
+    ]
+    d = write(spark, {"contract_creations": creations, "latest_prices": latest, "minute_prices": minute,
+                      "token_metadata": meta, "erc20_transfers": mints})
+    got = {(r.blockchain, r.deployer): r for r in blocks.deployer_rollup(spark, d).collect()}
+    assert set(got) == {("base", dev), ("arbitrum", dev), ("base", dev2)}
+    # base tok_a: 2.0 * 1000 / 10^0 = 2000 now; peak 3.0 * 1000 = 3000 >= 1000.
+    assert got[("base", dev)].tokens_created == 1 and got[("base", dev)].average_market_cap == 2000.0
+    assert got[("base", dev)].success_rate == 100.0
+    # arbitrum tok_a has no decimals there: 18, so 2.0 * 1000 / 1e18 and no success.
+    assert math.isclose(got[("arbitrum", dev)].average_market_cap, 2.0e-15)
+    assert got[("arbitrum", dev)].success_rate == 0.0
+    # tok_b: 0.5 * 4e21 / 1e18 = 2000; peak 0.5 gives 2000 >= 1000.
+    assert got[("base", dev2)].tokens_created == 1 and math.isclose(got[("base", dev2)].average_market_cap, 2000.0)
+    assert got[("base", dev2)].success_rate == 100.0
