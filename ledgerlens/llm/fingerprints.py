@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.joins import join_small
 
 #: Cells of a fingerprint; three equal parts, of which each digest has one cell.
-CELLS = 18
+CELLS = 36
 
 #: Cells of a retry by digests in both versions, one size after the other.
 RETRIES = (2.0, 4.0)
@@ -36,7 +36,7 @@ _POSITION = (1 << 24) - 1
 NEIGHBOURS = 1024
 
 #: Where a text is cut: at line ends, and after sentences that end in one of these letters.
-CUT = r"\n|(?<=[a-g]\.) "
+CUT = r"\n|(?<=[a-c]\.) "
 
 
 def paragraphs(text: Column) -> Column:
@@ -108,13 +108,14 @@ def peel(cells: Column, size: Column) -> Column:
         return F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
 
     def state(table: Column, found: Column | None) -> Column:
-        return _with(table, lambda t: _with(single(t), lambda s: F.struct(t.alias("cells"), s.alias("single"), (s if found is None else F.concat(found, s)).alias("found"))))
+        held = F.filter(table, lambda c: (c["n"] != 0) | (c["key"] != 0))  # the digests left have all their cells here
+        return _with(held, lambda t: _with(single(t), lambda s: F.struct(t.alias("cells"), s.alias("single"), (s if found is None else F.concat(found, s)).alias("found"))))
 
     def again(now: Column, _: Column) -> Column:
         taken = lambda: _add(now["cells"], _entries(now["single"], size, -1))
         return F.when(F.size(now["single"]) == 0, now).otherwise(state(taken(), now["found"]))
 
-    emptied = lambda now: F.when(~F.exists(now["cells"], lambda c: (c["n"] != 0) | (c["key"] != 0)), now["found"])
+    emptied = lambda now: F.when(F.size(now["cells"]) == 0, now["found"])
     return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), state(cells, None), again, emptied)
 
 
@@ -129,21 +130,23 @@ def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["key"]), F.lit(":"), F.hex(c["check"]))), " ")
 
 
-def with_differences(pairs: DataFrame, a: str, b: str, sketch_a: str, sketch_b: str, name: str) -> DataFrame:
-    """Add ``name``: the digests in which the versions ``a`` and ``b`` (arrays of digests) differ.
+def differences(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
+    """The digests in which two versions (arrays of digests) differ, each with its side.
 
-    The fingerprints at hand are subtracted first; rows whose table does not
-    empty are sketched anew in larger ones.  Should the last size fail too, the
-    digests themselves are compared.
+    The fingerprints at hand are subtracted first; if that table does not
+    empty, both versions are sketched anew in larger ones.  Should the last
+    size fail too, the digests themselves are compared.
     """
-    out = pairs.withColumn(name, peel(subtract(F.col(sketch_a), F.col(sketch_b)), F.lit(CELLS)))
-    for i, share in enumerate(RETRIES):
-        size, cells = f"_size{i}", f"_cells{i}"
-        out = out.withColumn(size, (F.ceil((F.size(a) + F.size(b)) * share / 3) * 3 + 9).cast("int"))
-        out = out.withColumn(cells, F.when(F.col(name).isNull(), subtract(sketch(F.col(a), F.col(size)), sketch(F.col(b), F.col(size)))))
-        out = out.withColumn(name, F.when(F.col(name).isNotNull(), F.col(name)).otherwise(peel(F.col(cells), F.col(size)))).drop(size, cells)
-    side = lambda x, y, n: F.transform(F.array_except(x, y), lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
-    return out.withColumn(name, F.coalesce(name, F.concat(side(a, b, 1), side(b, a, -1))))
+
+    def side(x: Column, y: Column, n: int) -> Column:
+        return F.transform(F.array_except(x, y), lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
+
+    def larger(found: Column, share: Column) -> Column:
+        size = (F.ceil((F.size(a) + F.size(b)) * share / 3) * 3 + 9).cast("int")
+        return F.when(found.isNotNull(), found).otherwise(_with(size, lambda z: peel(subtract(sketch(a, z), sketch(b, z)), z)))
+
+    found = F.aggregate(F.array(*map(F.lit, RETRIES)), peel(subtract(sketch_a, sketch_b), F.lit(CELLS)), larger)
+    return F.coalesce(found, F.concat(side(a, b, 1), side(b, a, -1)))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -179,11 +182,11 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     """
     d = versions.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(paragraphs(F.col(c)).alias(p) for c, p in (("text", "_a"), ("edited", "_b"), ("next_text", "_c"))))
     d = d.select("*", *(sketch(F.col(p), F.lit(CELLS)).alias(f"{p}s") for p in ("_a", "_b", "_c")))
-    d = with_differences(d, "_a", "_b", "_as", "_bs", "_edits")
-    d = with_differences(d, "_a", "_c", "_as", "_cs", "_others")
+    compared = ((p, differences(F.col("_a"), F.col(p), F.col("_as"), F.col(f"{p}s"))) for p in ("_b", "_c"))
+    d = d.select("*", *(found.alias(f"{p}_differ") for p, found in compared))
     return d.select(
         "doc_id", "n_chars", "edited_sha256",
         as_text(F.col("_as")).alias("fingerprint"), as_text(F.col("_bs")).alias("edited_fingerprint"),
-        likeness(F.col("_a"), F.col("_b"), F.col("_edits")).alias("near_edited"), likeness(F.col("_a"), F.col("_c"), F.col("_others")).alias("near_next"),
-        F.size("_edits").alias("n_edited"), F.size("_others").alias("n_other"),
+        likeness(F.col("_a"), F.col("_b"), F.col("_b_differ")).alias("near_edited"), likeness(F.col("_a"), F.col("_c"), F.col("_c_differ")).alias("near_next"),
+        F.size("_b_differ").alias("n_edited"), F.size("_c_differ").alias("n_other"),
     )

@@ -133,6 +133,17 @@ def _surface(block: TextBlock, rolling: Rolling) -> dict[str, np.ndarray]:
     }
 
 
+def _judge(texts: pa.Array, ratios: np.ndarray, min_score: float) -> dict[str, np.ndarray]:
+    block = TextBlock(texts)
+    rolling = block.rolling()
+    out = _surface(block, rolling)
+    gram, text = _grams(block, rolling)
+    out["base_failed"] = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"])
+    out["score"] = np.bincount(text, ratios[gram], len(block)) / np.maximum(np.bincount(text, minlength=len(block)), 1)
+    out["kept"] = ~out["base_failed"] & (out["score"] >= min_score)
+    return out
+
+
 def score_quality(documents: DataFrame, ratios: np.ndarray, min_score: float = MIN_SCORE) -> DataFrame:
     """Every column of ``documents`` but its text, with counts, score and verdict.
 
@@ -147,14 +158,7 @@ def score_quality(documents: DataFrame, ratios: np.ndarray, min_score: float = M
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            block = TextBlock(piece.column("text"))
-            rolling = block.rolling()
-            out = _surface(block, rolling)
-            gram, text = _grams(block, rolling)
-            n = np.bincount(text, minlength=len(block))
-            out["base_failed"] = (out["n_words"] < MIN_WORDS) | (100 * out["n_repeat_words"] > MAX_REPEATED_PERCENT * out["n_words"])
-            out["score"] = np.bincount(text, ratios[gram], len(block)) / np.maximum(n, 1)
-            out["kept"] = ~out["base_failed"] & (out["score"] >= min_score)
+            out = _judge(piece.column("text"), ratios, min_score)
             yield pa.RecordBatch.from_arrays([*(piece.column(c) for c in kept), *(pa.array(out[c]) for c in added)], [*kept, *added])
 
     return documents.select(*(f"`{c}`" for c in kept), "text").mapInArrow(score, schema)
@@ -163,3 +167,14 @@ def score_quality(documents: DataFrame, ratios: np.ndarray, min_score: float = M
 def quality_rules(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """Count both multinomials over ``documents``, then judge every document."""
     return score_quality(documents, log_ratios(*ngram_counts(documents, trusted)), min_score)
+
+
+def good_documents(documents: DataFrame, trusted: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """The documents that ``quality_rules`` keeps, with all their columns."""
+    ratios = log_ratios(*ngram_counts(documents, trusted))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            yield piece.filter(pa.array(_judge(piece.column("text"), ratios, min_score)["kept"]))
+
+    return documents.mapInArrow(keep, documents.schema)

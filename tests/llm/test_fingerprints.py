@@ -30,7 +30,7 @@ def test_small_tables_fail_and_are_retried(spark):
     df = spark.createDataFrame([(a, b), (a, a), ([], [1])], "a array<long>, b array<long>")
     df = df.select("*", *(fingerprints.sketch(F.col(x), F.lit(fingerprints.CELLS)).alias(f"s{x}") for x in "ab"))
     assert df.select(fingerprints.peel(fingerprints.subtract(F.col("sa"), F.col("sb")), F.lit(fingerprints.CELLS)).isNull()).collect()[0][0]
-    out = fingerprints.with_differences(df, "a", "b", "sa", "sb", "d").select("d").collect()
+    out = df.select(fingerprints.differences(*map(F.col, ("a", "b", "sa", "sb"))).alias("d")).collect()
     assert sorted((k, n) for n, k in out[0].d) == [(k, 1) for k in range(100)] + [(k, -1) for k in range(200, 300)]
     assert out[1].d == [] and [tuple(x) for x in out[2].d] == [(-1, 1)]
 

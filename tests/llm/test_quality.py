@@ -34,6 +34,7 @@ def test_junk_is_rejected_and_clean_text_kept(spark):
     junk = [" ".join(w + "###" for w in t.split()) for t in clean[:3]]
     docs = spark.createDataFrame(list(enumerate(clean + junk)), "doc_id long, text string")
     kept = {r.doc_id: r.kept for r in quality.quality_rules(docs, docs.filter(f"doc_id < {len(clean)}")).collect()}
+    assert sorted(r.doc_id for r in quality.good_documents(docs, docs.filter(f"doc_id < {len(clean)}")).collect()) == [i for i in kept if kept[i]]
     assert [kept[i] for i in range(len(kept))] == [True] * len(clean) + [False] * len(junk)
 
 
