@@ -25,13 +25,13 @@ from ledgerlens.llm.textscan import SEPARATORS, Rolling, TextBlock, later_copies
 from ledgerlens.operators.joins import join_small
 
 #: Hash buckets of the two multinomials.
-BUCKETS = 1 << 16
+BUCKETS = 1 << 14
 
 #: Added to every bucket's count, as a share of an even spread of the set's n-grams.
 SMOOTHING = 0.01
 
 #: Lowest mean log ratio per n-gram that is kept.
-MIN_SCORE = -0.25
+MIN_SCORE = -0.6
 
 #: Words of a window that counts as repeated, and fewest words of a document.
 WINDOW_WORDS, MIN_WORDS = 8, 20
