@@ -166,7 +166,10 @@ def repeated_starts(documents: DataFrame, length: int = LENGTH, gram: int = GRAM
     cells = scratch.keep(_refine(texts, open_runs, _cut_cells, length))
     whole_cells, open_cells = _sift(cells)
     windows = scratch.keep(_refine(texts, open_cells, _cut_windows, length))
-    return texts, whole_runs.unionByName(whole_cells).unionByName(_repeating(windows))
+    starts = scratch.keep(whole_runs.unionByName(whole_cells).unionByName(_repeating(windows)))
+    for table in (runs, cells, windows):
+        scratch.drop(table)
+    return texts, starts
 
 
 def _kept(text: bytes, starts: np.ndarray, length: int) -> tuple[bytes, int]:

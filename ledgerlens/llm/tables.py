@@ -23,16 +23,16 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self._spark = spark
         self._dir = new_work_dir(spark, purpose)
-        self._made: dict[int, str] = {}
+        self._made: list[tuple[DataFrame, str]] = []
 
     def keep(self, df: DataFrame) -> DataFrame:
         path = f"{self._dir}/{len(self._made)}"
         df.write.parquet(path)
         table = self._spark.read.schema(df.schema).parquet(path)
-        self._made[id(table)] = path
-        self._tables = [*getattr(self, "_tables", []), table]
+        self._made.append((table, path))
         return table
 
     def drop(self, table: DataFrame) -> None:
-        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self._made[id(table)])
+        name = next(path for made, path in self._made if made is table)
+        path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(name)
         path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
