@@ -18,7 +18,7 @@ import hashlib
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from heapq import heappop, heappush
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -34,12 +34,14 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
 #: Encodings of words that a task remembers at most; it then starts anew.
-CACHE_WORDS = 300_000
+CACHE_WORDS = 1_000_000
+
+#: Pieces that share a queue; few enough for a processor's cache.
+_QUEUE_PIECES = 512
 
 #: Longest word that is remembered.
 _CACHE_CHARS = 64
 
-_WORD_BITS = 256
 _RUN = regex.compile(r"\s ")
 
 
@@ -50,7 +52,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class RankQueue:
-    """Positions by merge rank, lowest rank first, then leftmost."""
+    """Buckets of positions by merge rank, with a two-level bitmap of those in use."""
 
     def __init__(self) -> None:
         self._buckets: dict[int, list[int]] = {}
@@ -59,28 +61,26 @@ class RankQueue:
 
     def push(self, rank: int, position: int) -> None:
         bucket = self._buckets.get(rank)
-        if bucket:
-            heappush(bucket, position)
+        if bucket is not None:
+            bucket.append(position)
             return
         self._buckets[rank] = [position]
-        word, bit = divmod(rank, _WORD_BITS)
-        self._words[word] = self._words.get(word, 0) | 1 << bit
+        word = rank >> 8
+        self._words[word] = self._words.get(word, 0) | 1 << (rank & 255)
         self._top |= 1 << word
 
-    def pop(self) -> tuple[int, int] | None:
+    def pop(self) -> tuple[int, list[int]] | None:
+        """The lowest rank in use and its whole bucket, which leaves the queue."""
         if not self._top:
             return None
         word = (self._top & -self._top).bit_length() - 1
         bits = self._words[word]
         lowest = bits & -bits
-        rank = word * _WORD_BITS + lowest.bit_length() - 1
-        bucket = self._buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            self._words[word] = bits ^ lowest
-            if bits == lowest:
-                self._top ^= 1 << word
-        return rank, position
+        self._words[word] = bits ^ lowest
+        if bits == lowest:
+            self._top ^= 1 << word
+        rank = (word << 8) + lowest.bit_length() - 1
+        return rank, self._buckets.pop(rank)
 
 
 class ByteBPE:
@@ -91,72 +91,94 @@ class ByteBPE:
         self._tokens = {str(rank): token for token, rank in ranks.items()}
         self._split = regex.compile(pattern).findall
         self._pieces: dict[str, str] = {}
-        self._words: dict[str, str] = {}
-
-    def encode_piece(self, piece: bytes) -> list[int]:
-        """Ids of one match of the split pattern."""
-        ranks = self._ranks
-        if piece in ranks:
-            return [ranks[piece]]
-        n = len(piece)
-        token: list[bytes | None] = [piece[i : i + 1] for i in range(n)]
-        after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-        pair = [ranks.get(piece[i : i + 2]) if i + 1 < n else None for i in range(n)]
+        self._words: dict[str, str] = {}  # by the word without the space before it
+
+    def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
+        """Ids of matches of the split pattern, each on its own.
+
+        The pieces share one queue; a bucket is swept from left to right.  A
+        merge that makes a pair of the same or a lower rank ends the sweep, so
+        each piece sees its merges in the order that it would see alone.
+        """
+        ranks, known, size = self._ranks, self._ranks.get, len(pieces)
+        data = b"".join(pieces)
+        ends = list(accumulate(map(len, pieces)))
+        token: list[bytes | None] = [data[i : i + 1] for i in range(len(data))]
+        pair = [known(data[i : i + 2]) for i in range(len(data))]
+        after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
+        for end in ends:
+            after[end - 1], pair[end - 1] = -1, None
+            if end < len(data):
+                before[end] = -1
         queue = RankQueue()
+        push = queue.push
         for i, rank in enumerate(pair):
             if rank is not None:
-                queue.push(rank, i)
+                push(rank, i)
         while found := queue.pop():
-            rank, i = found
-            if pair[i] != rank:
-                continue  # stale: the pair has changed since
-            j = after[i]
-            token[i] += token[j]
-            token[j] = pair[j] = None
-            after[i] = k = after[j]
-            if k < n:
-                before[k] = i
-            for left, right in ((i, k), (before[i], i)):
-                if left >= 0:
-                    pair[left] = new = ranks.get(token[left] + token[right]) if right < n else None
+            rank, positions = found
+            positions.sort()
+            for done, i in enumerate(positions, 1):
+                if pair[i] != rank:
+                    continue  # stale: the pair has changed since
+                lowest = rank + 1
+                j = after[i]
+                token[i] = merged = token[i] + token[j]
+                token[j] = pair[j] = pair[i] = None
+                after[i] = k = after[j]
+                if k >= 0:
+                    before[k] = i
+                    pair[i] = new = known(merged + token[k])
+                    if new is not None:
+                        push(new, i)
+                        lowest = new
+                h = before[i]
+                if h >= 0:
+                    pair[h] = new = known(token[h] + merged)
                     if new is not None:
-                        queue.push(new, left)
-        return [ranks[t] for t in token if t is not None]
-
-    def _piece(self, piece: str) -> str:
-        ids = self._pieces.get(piece)
-        if ids is None:
-            ids = " ".join(map(str, self.encode_piece(piece.encode())))
-            if len(piece) <= _CACHE_CHARS:
-                if len(self._pieces) >= CACHE_WORDS:
-                    self._pieces.clear()
-                self._pieces[piece] = ids
-        return ids
-
-    def _word(self, word: str) -> str:
-        ids = self._words.get(word)
-        if ids is None:
-            ids = " ".join(map(self._piece, self._split(word)))
-            if len(word) <= _CACHE_CHARS:
-                if len(self._words) >= CACHE_WORDS:
-                    self._words.clear()
-                self._words[word] = ids
-        return ids
-
-    def encode_text(self, text: str) -> str:
-        """Decimal ids of a text, joined by one space.
+                        push(new, h)
+                        lowest = min(lowest, new)
+                if lowest <= rank:
+                    for i in positions[done:]:
+                        push(rank, i)
+                    break
+        starts = [0, *ends]
+        return [[ranks[t] for t in token[starts[i] : ends[i]] if t is not None] for i in range(size)]
+
+    def _encode_strings(self, strings: list[str]) -> list[str]:
+        """Decimal ids of strings, which may be any part of a text that the split pattern treats alone."""
+        split = list(map(self._split, strings))
+        if len(self._pieces) > CACHE_WORDS:
+            self._pieces.clear()
+        new = [p for p in set().union(*split) if p not in self._pieces]
+        for at in range(0, len(new), _QUEUE_PIECES):
+            part = new[at : at + _QUEUE_PIECES]
+            self._pieces.update(zip(part, (" ".join(map(str, ids)) for ids in self.encode_pieces([p.encode() for p in part])), strict=True))
+        out = [" ".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > _CACHE_CHARS:
+                del self._pieces[piece]
+        return out
+
+    def encode_texts(self, texts: list[str]) -> list[str]:
+        """Decimal ids of each text, joined by one space.
 
         No match of the split pattern crosses a space that follows another
-        character than white space, so such texts are encoded word by word.
+        character than white space, so most texts are encoded word by word,
+        and each word once.
         """
-        if not text:
-            return ""
-        if _RUN.search(text):
-            return " ".join(map(self._piece, self._split(text)))
-        first, *rest = text.split(" ")
+        words = [[t] if _RUN.search(t) else t.split(" ") for t in texts]
+        if len(self._words) > CACHE_WORDS:
+            self._words.clear()
         known = self._words
-        ids = [known.get(w) or self._word(w) for w in map(" ".__add__, rest)]
-        return " ".join([self._word(first), *ids] if first else ids)
+        new = [w for w in set().union(*(w[1:] for w in words)) if w not in known]
+        known.update(zip(new, self._encode_strings([f" {w}" for w in new]), strict=True))
+        firsts = self._encode_strings([w[0] for w in words])
+        out = [" ".join([first, *map(known.__getitem__, w[1:])] if first else map(known.__getitem__, w[1:])) for first, w in zip(firsts, words, strict=True)]
+        for word in new:
+            if len(word) > _CACHE_CHARS:
+                del known[word]
+        return out
 
     def decode(self, ids: str) -> bytes:
         """Bytes of decimal ids joined by one space."""
@@ -184,7 +206,7 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None, ran
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(rank_file, SPLIT_PATTERN)
         for piece in pieces(batches):
-            ids = [bpe.encode_text(t or "") for t in piece.column("text").to_pylist()]
+            ids = bpe.encode_texts([t or "" for t in piece.column("text").to_pylist()])
             columns = {
                 "doc_id": piece.column("doc_id"),
                 "n_tokens": pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),

@@ -33,7 +33,7 @@ def test_documents_equal_the_library(corpus, reference):
 @pytest.mark.parametrize("text", [" ", "  ", "a\n b", "a \n  b\t c", " lead", "trail ", "it's we'll '", "a  b", "\n\n\nx", "aaaaaaaaaaaaaaaaab" * 400, "a   b", "x\r\n y", "½ ² 3.14", "<|endoftext|>"])
 def test_white_space_and_long_words(text, ranks, reference):
     bpe = byte_bpe.ByteBPE(ranks)
-    ids = bpe.encode_text(text)
+    ids = bpe.encode_texts(["other words", text, text])[1]
     assert list(map(int, ids.split())) == reference.encode_ordinary(text)
     assert bpe.decode(ids) == text.encode()
 
