@@ -43,6 +43,8 @@ _QUEUE_PIECES = 512
 _CACHE_CHARS = 64
 
 _RUN = regex.compile(r"\s ")
+_BYTES = [bytes([i]) for i in range(256)]
+_HIGH = [i << 8 for i in range(256)]
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -55,16 +57,15 @@ class RankQueue:
     """Buckets of positions by merge rank, with a two-level bitmap of those in use."""
 
     def __init__(self) -> None:
-        self._buckets: dict[int, list[int]] = {}
+        self.buckets: dict[int, list[int]] = {}
         self._words: dict[int, int] = {}
         self._top = 0
 
     def push(self, rank: int, position: int) -> None:
-        bucket = self._buckets.get(rank)
-        if bucket is not None:
-            bucket.append(position)
+        if rank in self.buckets:
+            self.buckets[rank].append(position)
             return
-        self._buckets[rank] = [position]
+        self.buckets[rank] = [position]
         word = rank >> 8
         self._words[word] = self._words.get(word, 0) | 1 << (rank & 255)
         self._top |= 1 << word
@@ -80,7 +81,7 @@ class RankQueue:
         if bits == lowest:
             self._top ^= 1 << word
         rank = (word << 8) + lowest.bit_length() - 1
-        return rank, self._buckets.pop(rank)
+        return rank, self.buckets.pop(rank)
 
 
 class ByteBPE:
@@ -89,6 +90,7 @@ class ByteBPE:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> None:
         self._ranks = ranks
         self._tokens = {str(rank): token for token, rank in ranks.items()}
+        self._first_ranks = [ranks.get(a + b) for a in _BYTES for b in _BYTES]
         self._split = regex.compile(pattern).findall
         self._pieces: dict[str, str] = {}
         self._words: dict[str, str] = {}  # by the word without the space before it
@@ -103,15 +105,15 @@ class ByteBPE:
         ranks, known, size = self._ranks, self._ranks.get, len(pieces)
         data = b"".join(pieces)
         ends = list(accumulate(map(len, pieces)))
-        token: list[bytes | None] = [data[i : i + 1] for i in range(len(data))]
-        pair = [known(data[i : i + 2]) for i in range(len(data))]
+        token: list[bytes | None] = list(map(_BYTES.__getitem__, data))
+        pair = list(map(self._first_ranks.__getitem__, map(int.__add__, map(_HIGH.__getitem__, data), data[1:] + b"\0")))
         after, before = list(range(1, len(data) + 1)), list(range(-1, len(data) - 1))
         for end in ends:
             after[end - 1], pair[end - 1] = -1, None
             if end < len(data):
                 before[end] = -1
         queue = RankQueue()
-        push = queue.push
+        push, in_use = queue.push, queue.buckets
         for i, rank in enumerate(pair):
             if rank is not None:
                 push(rank, i)
@@ -121,7 +123,7 @@ class ByteBPE:
             for done, i in enumerate(positions, 1):
                 if pair[i] != rank:
                     continue  # stale: the pair has changed since
-                lowest = rank + 1
+                again = False
                 j = after[i]
                 token[i] = merged = token[i] + token[j]
                 token[j] = pair[j] = pair[i] = None
@@ -130,15 +132,21 @@ class ByteBPE:
                     before[k] = i
                     pair[i] = new = known(merged + token[k])
                     if new is not None:
-                        push(new, i)
-                        lowest = new
+                        if new in in_use:
+                            in_use[new].append(i)
+                        else:
+                            push(new, i)
+                        again = new <= rank
                 h = before[i]
                 if h >= 0:
                     pair[h] = new = known(token[h] + merged)
                     if new is not None:
-                        push(new, h)
-                        lowest = min(lowest, new)
-                if lowest <= rank:
+                        if new in in_use:
+                            in_use[new].append(h)
+                        else:
+                            push(new, h)
+                        again = again or new <= rank
+                if again:
                     for i in positions[done:]:
                         push(rank, i)
                     break
