@@ -30,6 +30,32 @@ def _root(spark: SparkSession, job: str, work_dir: str | None) -> str:
     return work_dir.rstrip("/") if work_dir else new_work_dir(spark, job)
 
 
+#: The resolution of the tables' times.
+_TICK = timedelta(microseconds=1)
+_MARK = "%Y%m%dT%H%M%S.%f"
+
+
+def _mark(instant: datetime) -> str:
+    """A high-water mark: the last instant whose rows are merged.  Marks sort
+    as text and may stand in file names."""
+    return to_utc(instant).strftime(_MARK)
+
+
+def _instant(mark: str) -> datetime:
+    return to_utc(datetime.strptime(mark, _MARK))
+
+
+def _batch_ends(merged: datetime, as_of: datetime, days: int) -> list[datetime]:
+    """Last instants of the batches after ``merged``: the ends of every
+    ``days`` UTC days, then ``as_of`` itself."""
+    ends = []
+    end = utc_midnight(merged + _TICK) + timedelta(days=days) - _TICK
+    while end < as_of:
+        ends.append(end)
+        end += timedelta(days=days)
+    return [*ends, as_of] if merged < as_of else []
+
+
 def merge_first_seen(stored: DataFrame, batch_rows: DataFrame) -> DataFrame:
     """Upsert a batch of (de-duplicated) transactions into a first-seen table:
     new senders are inserted; known ones keep the earlier first time (smaller
@@ -51,22 +77,22 @@ def first_seen_incremental(
 ) -> DataFrame:
     """A stored first-seen table built from rows before ``split`` (default
     7 days before ``as_of``), then the batch ``[split, as_of]`` merged in.
-    The batch end is the high-water mark: a rerun with the same ``work_dir``
-    does not merge it twice."""
+    The batch end is the high-water mark: a later run with the same ``work_dir``
+    merges everything after it and up to ``as_of``, whatever its ``split``."""
     prepare(spark)
     as_of = to_utc(as_of)
     split = to_utc(split) if split is not None else as_of - timedelta(days=7)
     table = VersionedTable(spark, f"{_root(spark, 'first_seen_incremental', work_dir)}/first_seen", FIRST_SEEN_SCHEMA)
-    txs = load(spark, data_dir, "evm_transactions", as_of, ["hash", "from", "block_time", "blockchain"], dedupe=True)
-    txs = txs.filter(F.col("blockchain") == chain)
+
+    def rows(time_filter) -> DataFrame:
+        where = (F.col("blockchain") == chain) & time_filter
+        return load(spark, data_dir, "evm_transactions", as_of, ["hash", "from", "block_time", "blockchain"], dedupe=True, where=where)
+
     if table.version == 0:
-        table.commit(act.first_seen_table(txs.filter(F.col("block_time") < ts(split))), split.isoformat())
-    hwm = to_utc(table.high_water)
-    if hwm < as_of:
-        batch = txs.filter((F.col("block_time") >= ts(max(hwm, split))) & (F.col("block_time") <= ts(as_of)))
-        if hwm > split:
-            batch = batch.filter(F.col("block_time") > ts(hwm))
-        table.commit(merge_first_seen(table.read(), batch), as_of.isoformat())
+        table.commit(act.first_seen_table(rows(F.col("block_time") < ts(split))), _mark(split - _TICK))
+    merged = _instant(table.high_water)
+    if merged < as_of:
+        table.commit(merge_first_seen(table.read(), rows(F.col("block_time") > ts(merged))), _mark(as_of))
     return table.read()
 
 
@@ -74,15 +100,6 @@ TOTALS_SCHEMA = "wallet_address string, token string, total_usd double, transfer
 KEYS_SCHEMA = "blockchain string, tx_hash string, evt_index int, batch string"
 
 
-def _day_batches(first: date, last: date, step: int) -> list[tuple[date, date]]:
-    out, d = [], first
-    while d <= last:
-        e = min(d + timedelta(days=step - 1), last)
-        out.append((d, e))
-        d = e + timedelta(days=1)
-    return out
-
-
 def wallet_token_totals_incremental(
     spark: SparkSession,
     data_dir: str,
@@ -98,8 +115,10 @@ def wallet_token_totals_incremental(
 
     Days before ``catch_up_before`` (default: the first run merges history up
     to yesterday as one catch-up batch) are merged together; later days are
-    merged one batch of ``batch_days`` at a time.  Merged transfer keys are
-    stored per batch, so a replayed batch or a re-delivery adds nothing.
+    merged one batch of ``batch_days`` at a time.  A batch holds what happened
+    or arrived since the last one, so transfers delivered late are merged too.
+    Merged transfer keys are stored per batch, so a replayed batch or a
+    re-delivery adds nothing.
     """
     prepare(spark)
     as_of = to_utc(as_of)
@@ -108,23 +127,20 @@ def wallet_token_totals_incremental(
     keys_path = f"{root}/merged_keys"
     tt = load(
         spark, data_dir, "evm_token_transfers", as_of,
-        ["blockchain", "tx_hash", "evt_index", "tx_from", "symbol", "amount_usd", "block_time"],
-    ).filter(F.col("blockchain") == chain)
-    today = utc_midnight(as_of).date()
-    hwm = date.fromisoformat(totals.high_water) if totals.high_water else None
-    if hwm is None:
-        first = tt.agg(F.min("block_time")).first()[0]
-        if first is None:
-            return totals.read()
-        start = first.date() if hasattr(first, "date") else first
-        cut = (to_utc(catch_up_before).date() if catch_up_before else today) - timedelta(days=1)
-        batches = ([(start, cut)] if cut >= start else []) + _day_batches(max(start, cut + timedelta(days=1)), today, batch_days or 1)
+        ["blockchain", "tx_hash", "evt_index", "tx_from", "symbol", "amount_usd", "block_time", "ingested_at"],
+        where=F.col("blockchain") == chain,
+    )
+    merged_to = _instant(totals.high_water) if totals.high_water else None
+    if merged_to is None:
+        cut = utc_midnight(to_utc(catch_up_before) if catch_up_before else as_of) - _TICK
+        ends = [cut, *_batch_ends(cut, as_of, batch_days or 1)]
     else:
-        batches = _day_batches(hwm + timedelta(days=1), today, batch_days or 1)
-    for lo, hi in batches:
-        day = F.to_date("block_time")
-        rows = tt.filter((day >= F.lit(lo)) & (day <= F.lit(hi))).withColumn("day", day)
-        one = rows.groupBy("blockchain", "tx_hash", "evt_index").agg(F.min(F.struct("day", "tx_from", "symbol", "amount_usd", "block_time")).alias("r"))
+        ends = _batch_ends(merged_to, as_of, batch_days or 1)
+    for end in ends:
+        rows = tt.filter(F.col("block_time") <= ts(end))
+        if merged_to is not None:
+            rows = rows.filter((F.col("block_time") > ts(merged_to)) | (F.col("ingested_at") > ts(merged_to)))
+        one = rows.groupBy("blockchain", "tx_hash", "evt_index").agg(F.min(F.struct("ingested_at", "tx_from", "symbol", "amount_usd", "block_time")).alias("r"))
         one = one.select("blockchain", "tx_hash", "evt_index", "r.*")
         done = totals.high_water
         if done is not None and path_exists(spark, keys_path):
@@ -139,9 +155,10 @@ def wallet_token_totals_incremental(
         merged = totals.read().unionByName(add).groupBy("wallet_address", "token").agg(
             F.sum("total_usd").alias("total_usd"), F.sum("transfers").cast("bigint").alias("transfers"), F.max("last_time").alias("last_time")
         )
-        one.select("blockchain", "tx_hash", "evt_index").write.mode("overwrite").parquet(f"{keys_path}/batch={hi.isoformat()}")
-        totals.commit(merged, hi.isoformat())
+        one.select("blockchain", "tx_hash", "evt_index").write.mode("overwrite").parquet(f"{keys_path}/batch={_mark(end)}")
+        totals.commit(merged, _mark(end))
         one.unpersist()
+        merged_to = end
     return totals.read()
 
 
@@ -179,20 +196,18 @@ def token_supply_upsert(
     as_of = to_utc(as_of)
     table = VersionedTable(spark, f"{_root(spark, 'token_supply_upsert', work_dir)}/supply", SUPPLY_SCHEMA)
     erc20 = load(spark, data_dir, "erc20_transfers", as_of, ["contract_address", "from", "to", "value", "evt_block_time"], dedupe=True)
-    today = utc_midnight(as_of).date()
-    hwm = date.fromisoformat(table.high_water) if table.high_water else None
-    if hwm is None:
-        cut = (to_utc(catch_up_before).date() if catch_up_before else today) - timedelta(days=1)
-        table.commit(_supply_batch(erc20.filter(F.to_date("evt_block_time") <= F.lit(cut))), cut.isoformat())
-        hwm = cut
-    for lo, hi in _day_batches(hwm + timedelta(days=1), today, batch_days):
-        day = F.to_date("evt_block_time")
-        add = _supply_batch(erc20.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
+    if table.version == 0:
+        cut = utc_midnight(to_utc(catch_up_before) if catch_up_before else as_of) - _TICK
+        table.commit(_supply_batch(erc20.filter(F.col("evt_block_time") <= ts(cut))), _mark(cut))
+    merged_to = _instant(table.high_water)
+    for end in _batch_ends(merged_to, as_of, batch_days):
+        add = _supply_batch(erc20.filter((F.col("evt_block_time") > ts(merged_to)) & (F.col("evt_block_time") <= ts(end))))
         merged = table.read().unionByName(add).groupBy("contract_address").agg(
             F.sum("minted").alias("minted"), F.sum("burned").alias("burned"), F.sum("valued").cast("bigint").alias("valued"),
             F.sum("events").cast("bigint").alias("events"), F.max("last_event_time").alias("last_event_time"),
         )
-        table.commit(merged, hi.isoformat())
+        table.commit(merged, _mark(end))
+        merged_to = end
     t = table.read()
     return t.select(
         "contract_address", "minted", "burned",
@@ -219,18 +234,18 @@ def latest_price_upsert(
     as_of = to_utc(as_of)
     table = VersionedTable(spark, f"{_root(spark, 'latest_price_upsert', work_dir)}/snapshot", SNAPSHOT_SCHEMA)
     minute = load(spark, data_dir, "minute_prices", as_of, ["contract_address", "blockchain", "minute", "price", "symbol"])
-    today = utc_midnight(as_of).date()
-    hwm = date.fromisoformat(table.high_water) if table.high_water else None
-    if hwm is None:
-        first = minute.agg(F.min("minute")).first()[0]
+    if table.version == 0:
+        first = minute.agg(F.min("minute").cast("string")).first()[0]
         if first is None:
             return table.read()
-        hwm = first.date() - timedelta(days=1)
-    for lo, hi in _day_batches(hwm + timedelta(days=1), today, batch_days):
-        day = F.to_date("minute")
-        add = latest_price_snapshot(minute.filter((day >= F.lit(lo)) & (day <= F.lit(hi))))
+        merged_to = to_utc(datetime.fromisoformat(first)) - _TICK
+    else:
+        merged_to = _instant(table.high_water)
+    for end in _batch_ends(merged_to, as_of, batch_days):
+        add = latest_price_snapshot(minute.filter((F.col("minute") > ts(merged_to)) & (F.col("minute") <= ts(end))))
         merged = latest_price_snapshot(table.read().unionByName(add.select(*table.read().columns)))
-        table.commit(merged, hi.isoformat())
+        table.commit(merged, _mark(end))
+        merged_to = end
     return table.read()
 
 
@@ -243,18 +258,17 @@ def daily_user_metrics_backfill(
     output_dir: str | None = None,
 ) -> DataFrame:
     """The daily user metrics for each run date's 18:00 UTC, one output
-    partition per run date.  Existing partitions are skipped, so a stopped
-    backfill resumes at the first missing run date; rerunning a date means
-    removing only its partition."""
+    partition per run date.  A stopped backfill resumes at the first missing
+    run date; when every date asked for is there, they are all run again, and
+    each replaces only its own partition."""
     prepare(spark)
     out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "daily_user_metrics_backfill")
-    d = first_run
-    while d <= last_run:
-        part = f"{out}/run_date={d.isoformat()}"
-        if not path_exists(spark, f"{part}/_SUCCESS"):
-            as_of = datetime(d.year, d.month, d.day, 18, 0, 0)
-            reports.daily_user_metrics(spark, data_dir, as_of=as_of, chain=chain).write.mode("overwrite").parquet(part)
-        d += timedelta(days=1)
+    dates = [first_run + timedelta(days=n) for n in range((last_run - first_run).days + 1)]
+    missing = [d for d in dates if not path_exists(spark, f"{out}/run_date={d.isoformat()}/_SUCCESS")]
+    for d in missing or dates:
+        as_of = datetime(d.year, d.month, d.day, 18, 0, 0)
+        result = reports.daily_user_metrics(spark, data_dir, as_of=as_of, chain=chain)
+        result.write.mode("overwrite").parquet(f"{out}/run_date={d.isoformat()}")
     df = spark.read.parquet(out)
     cols = [c for c in df.columns if c != "run_date"]
     return df.select(F.col("run_date").cast("date").alias("run_date"), *cols).filter(
@@ -286,17 +300,24 @@ def scheduled_report_run(
     output_dir: str | None = None,
 ) -> DataFrame:
     """Run the ten core reports for one ``as_of``, write each to its own
-    folder under that instant, and return each report's row count.  Reports
-    already written for this instant are skipped, so a failed run resumes."""
+    folder under that instant, and return each report's row count.  A run that
+    stopped half-way resumes after the reports it wrote; after a finished run
+    all reports are run again and replaced."""
     prepare(spark)
     as_of = to_utc(as_of)
     out = output_dir.rstrip("/") if output_dir else new_work_dir(spark, "scheduled_report_run")
     stamp = as_of.strftime("%Y%m%dT%H%M%SZ")
+    progress = f"{out}/as_of={stamp}/_progress"
+    done = {r.report for r in spark.read.schema("report string").json(progress).collect()} if path_exists(spark, progress) else set()
+    if done == set(SCHEDULED_REPORTS):
+        done = set()
     counts = []
     for name, run in SCHEDULED_REPORTS.items():
         path = f"{out}/as_of={stamp}/{name}"
-        if not path_exists(spark, f"{path}/_SUCCESS"):
+        if name not in done:
             run(spark, data_dir, as_of, chain, days_ago).write.mode("overwrite").parquet(path)
+            done.add(name)
+            spark.createDataFrame([(r,) for r in sorted(done)], "report string").coalesce(1).write.mode("overwrite").json(progress)
         n = spark.read.parquet(path).agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
         counts.append(n.select(F.lit(name).alias("report"), "rows"))
     result = counts[0]

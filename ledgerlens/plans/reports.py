@@ -264,14 +264,15 @@ def gas_by_period_all_chains(spark: SparkSession, data_dir: str, as_of: datetime
 
 def fees_by_period(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Solana fees in SOL over five periods (bounded previous 24 hours),
-    rounded to 2 places.  Fees are summed as exact decimals."""
+    rounded once to 2 places.  Fees are summed as exact decimals."""
     prepare(spark)
     as_of = to_utc(as_of)
     widest = max(p.length for p in BOUNDED_PERIODS)
     txs = load(spark, data_dir, "solana_transactions", as_of, ["block_time", "fee"], dedupe=True,
                where=F.col("block_time") >= ts(as_of - widest))
     totals = period_totals(txs, F.col("fee").cast("decimal(38,0)"), as_of, BOUNDED_PERIODS)
-    sol = F.round(F.col("total") / F.lit(10**9).cast("decimal(38,0)"), 2).cast("double")
+    # whole hundredths of a SOL first: dividing would round to a few places itself
+    sol = F.round(F.col("total"), -7).cast("double") / F.lit(1e9)
     return totals.orderBy("order_rank").select("time_period", sol.alias("total_fees_sol"))
 
 

@@ -88,9 +88,11 @@ def local_path(path: str) -> str:
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
+    """Whether a path, or any path that a glob pattern names, exists in the
+    session's Hadoop file system."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    fs = p.getFileSystem(conf)
+    return bool(fs.globStatus(p)) if "*" in path else bool(fs.exists(p))
 

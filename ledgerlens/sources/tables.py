@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.timeutil import to_utc, ts
+from ledgerlens.session import path_exists
 
 S = T.StringType()
 L = T.LongType()
@@ -188,7 +189,27 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if data_dir.startswith(CATALOG_PREFIX):
         db = data_dir[len(CATALOG_PREFIX):].strip().strip(".")
         return spark.table(f"{db}.{name}" if db else name)
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.parquet(stored_paths(spark, data_dir, name))
+
+
+def stored_paths(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table's files lie: one file or one folder of part files named
+    ``<name>.parquet``, or several files named ``<name>*.parquet``.  A table
+    without files is an error, so that no job runs over nothing."""
+    one, several = table_path(data_dir, name), f"{data_dir.rstrip('/')}/{name}*.parquet"
+    if path_exists(spark, one):
+        return one
+    if not path_exists(spark, several):
+        raise FileNotFoundError(f"no files of table {name}: {several}")
+    return several
+
+
+def text_addresses(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """Binary columns that the table declares as text, such as addresses and
+    hashes, as 0x and lowercase hexadecimal digits."""
+    declared = {f.name for f in spec.schema.fields if isinstance(f.dataType, T.StringType)}
+    binary = [f.name for f in df.schema.fields if isinstance(f.dataType, T.BinaryType) and f.name in declared]
+    return df.withColumns({c: F.concat(F.lit("0x"), F.lower(F.hex(F.col(f"`{c}`")))) for c in binary}) if binary else df
 
 
 def check_columns(df: DataFrame, spec: TableSpec, columns: list[str]) -> None:
@@ -225,7 +246,7 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     of reading as NULL; then exactly the declared columns are selected and cast
     to the declared types (extra columns are dropped)."""
     spec = TABLES[name]
-    df = read_source(spark, data_dir, name)
+    df = text_addresses(read_source(spark, data_dir, name), spec)
     check_columns(df, spec, [f.name for f in spec.schema.fields])
     return df.select([F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields])
 
@@ -266,7 +287,7 @@ def load(
         need = need + [spec.time_col]
     if spec.name == "address_labels" and "address" in need and "blockchain" not in need:
         need = need + ["blockchain"]
-    df = read_source(spark, data_dir, name)
+    df = text_addresses(read_source(spark, data_dir, name), spec)
     check_columns(df, spec, need)
     df = df.select([normalised(spec, c, F.col(f"`{c}`")).alias(c) for c in need])
     if spec.time_col and as_of is not None:
