@@ -33,8 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Rank file within the tokenizer folder.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Encodings of words that a task remembers at most; it then starts anew.
-CACHE_WORDS = 1_000_000
+#: Words, and pieces of words, whose ids a worker remembers at most; it then starts anew.
+CACHE_WORDS, CACHE_PIECES = 500_000, 200_000
 
 #: Pieces that share a queue; few enough for a processor's cache.
 _QUEUE_PIECES = 512
@@ -156,7 +156,7 @@ class ByteBPE:
     def _encode_strings(self, strings: list[str]) -> list[str]:
         """Decimal ids of strings, which may be any part of a text that the split pattern treats alone."""
         split = list(map(self._split, strings))
-        if len(self._pieces) > CACHE_WORDS:
+        if len(self._pieces) > CACHE_PIECES:
             self._pieces.clear()
         new = [p for p in set().union(*split) if p not in self._pieces]
         for at in range(0, len(new), _QUEUE_PIECES):
