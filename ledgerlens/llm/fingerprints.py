@@ -163,7 +163,7 @@ def with_next_text(documents: DataFrame) -> DataFrame:
     links = last.select(F.col("_block").alias("_for"), wrapped.alias("_id"))
     heads = join_small(d.select("doc_id", F.col("text").alias("_head")), links, F.col("doc_id") == F.col("_id")).groupBy("_for").agg(F.min("_head").alias("_head"))
     inner = d.withColumn("next_text", F.lag("text").over(Window.partitionBy("_block").orderBy("doc_id", "text")))
-    joined = inner.join(heads, F.col("_block").eqNullSafe(F.col("_for")), "left")
+    joined = inner.join(heads, F.col("_block") == F.col("_for"), "left")  # the blocks stay where they are
     return joined.select("doc_id", "text", F.coalesce("next_text", "_head", F.lit("")).alias("next_text"))
 
 
