@@ -33,7 +33,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Rank file within the tokenizer folder.
 RANK_FILE = "byte_bpe_50k.tiktoken"
 
-#: Words, and pieces of words, whose ids a worker remembers at most; it then starts anew.
+#: Words, and pieces of words, whose ids a worker remembers at most; those used lately stay.
 CACHE_WORDS, CACHE_PIECES = 500_000, 200_000
 
 #: Pieces that share a queue; few enough for a processor's cache.
@@ -84,6 +84,25 @@ class RankQueue:
         return rank, self.buckets.pop(rank)
 
 
+class RecentIds:
+    """Ids of strings, in two halves: once the newer is full, it becomes the
+    older one, and what is not asked for until the next change is forgotten."""
+
+    def __init__(self, limit: int) -> None:
+        self._half = limit // 2
+        self._older: dict[str, str] = {}
+        self.newer: dict[str, str] = {}
+
+    def unknown(self, strings: set[str]) -> list[str]:
+        """The strings whose ids are still to be found; all others are in ``newer`` then."""
+        if len(self.newer) > self._half:
+            self._older, self.newer = self.newer, {}
+        rest = strings.difference(self.newer)
+        seen = rest.intersection(self._older)
+        self.newer.update(zip(seen, map(self._older.__getitem__, seen), strict=True))
+        return list(rest - seen)
+
+
 class ByteBPE:
     """Encoder and decoder for one vocabulary."""
 
@@ -92,8 +111,8 @@ class ByteBPE:
         self._tokens = {str(rank): token for token, rank in ranks.items()}
         self._first_ranks = [ranks.get(a + b) for a in _BYTES for b in _BYTES]
         self._split = regex.compile(pattern).findall
-        self._pieces: dict[str, str] = {}
-        self._words: dict[str, str] = {}  # by the word without the space before it
+        self._pieces = RecentIds(CACHE_PIECES)
+        self._words = RecentIds(CACHE_WORDS)  # by the word without the space before it
 
     def encode_pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of matches of the split pattern, each on its own.
@@ -115,7 +134,9 @@ class ByteBPE:
         queue = RankQueue()
         push, in_use = queue.push, queue.buckets
         for i, rank in enumerate(pair):
-            if rank is not None:
+            if rank in in_use:
+                in_use[rank].append(i)
+            elif rank is not None:
                 push(rank, i)
         while found := queue.pop():
             rank, positions = found
@@ -156,16 +177,15 @@ class ByteBPE:
     def _encode_strings(self, strings: list[str]) -> list[str]:
         """Decimal ids of strings, which may be any part of a text that the split pattern treats alone."""
         split = list(map(self._split, strings))
-        if len(self._pieces) > CACHE_PIECES:
-            self._pieces.clear()
-        new = [p for p in set().union(*split) if p not in self._pieces]
+        new = self._pieces.unknown(set().union(*split))
+        known = self._pieces.newer
         for at in range(0, len(new), _QUEUE_PIECES):
             part = new[at : at + _QUEUE_PIECES]
-            self._pieces.update(zip(part, (" ".join(map(str, ids)) for ids in self.encode_pieces([p.encode() for p in part])), strict=True))
-        out = [" ".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
+            known.update(zip(part, (" ".join(map(str, ids)) for ids in self.encode_pieces([p.encode() for p in part])), strict=True))
+        out = [" ".join(map(known.__getitem__, pieces)) for pieces in split]
         for piece in new:
             if len(piece) > _CACHE_CHARS:
-                del self._pieces[piece]
+                del known[piece]
         return out
 
     def encode_texts(self, texts: list[str]) -> list[str]:
@@ -176,10 +196,8 @@ class ByteBPE:
         and each word once.
         """
         words = [[t] if _RUN.search(t) else t.split(" ") for t in texts]
-        if len(self._words) > CACHE_WORDS:
-            self._words.clear()
-        known = self._words
-        new = [w for w in set().union(*(w[1:] for w in words)) if w not in known]
+        new = self._words.unknown(set().union(*(w[1:] for w in words)))
+        known = self._words.newer
         known.update(zip(new, self._encode_strings([f" {w}" for w in new]), strict=True))
         firsts = self._encode_strings([w[0] for w in words])
         out = [" ".join([first, *map(known.__getitem__, w[1:])] if first else map(known.__getitem__, w[1:])) for first, w in zip(firsts, words, strict=True)]
