@@ -17,11 +17,6 @@ def c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def evm_address(col: Column | str) -> Column:
-    """EVM addresses compare in lowercase; hex letter case carries no meaning."""
-    return F.lower(c(col))
-
-
 def strip_leading_zeros(digits: Column | str) -> Column:
     """A digit string without leading zeros ("000" becomes "0")."""
     stripped = F.regexp_replace(c(digits), r"^0+", "")
@@ -53,11 +48,6 @@ def wei_to_double(digits: Column | str) -> Column:
     return F.when(is_digits(digits), c(digits).cast("double"))
 
 
-def round_half_away(value: Column, places: int) -> Column:
-    """Round a decimal value half away from zero and return a double."""
-    return F.round(value, places).cast("double")
-
-
 def pct_ratio(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """``100 * numerator / denominator`` rounded half away from zero.
 

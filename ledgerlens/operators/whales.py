@@ -11,7 +11,7 @@ first (partial aggregation per task) and the totals are joined by key.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -57,27 +57,3 @@ def wallet_token_totals(
         F.sum(F.when(F.col(time_col) < ts(cutoff), usd).otherwise(F.lit(0.0))).alias("before_balance"),
         F.sum(usd).alias("total"),
     )
-
-
-def attach_balances(
-    whales: DataFrame,
-    history: DataFrame,
-    cutoff: datetime,
-    keys: Sequence[str],
-    time_col: str = "block_time",
-    usd_col: str = "amount_usd",
-) -> DataFrame:
-    """Join each whale row to its (wallet, token) totals over ``history``.
-
-    ``keys`` are the names of the wallet and token columns present on both
-    sides.  History is first reduced to the whales' keys (broadcast semi-join
-    when the key set is small), then aggregated.
-    """
-    wanted = whales.select(*keys).distinct()
-    relevant = join_small(history, wanted, list(keys), "left_semi")
-    usd = F.coalesce(F.col(usd_col), F.lit(0.0))
-    totals = relevant.groupBy(*keys).agg(
-        F.sum(F.when(F.col(time_col) < ts(cutoff), usd).otherwise(F.lit(0.0))).alias("before_balance"),
-        F.sum(usd).alias("_total"),
-    )
-    return whales.join(totals, list(keys), "inner")

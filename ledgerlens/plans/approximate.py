@@ -21,6 +21,8 @@ from ledgerlens.sources.tables import load
 
 #: Relative standard deviation asked of the distinct-count sketches.
 DISTINCT_RSD = 0.01
+#: Binary logarithm of a sketch's places where there is one sketch per token (error about 0.8%).
+SKETCH_BITS = 14
 #: Accuracy of the quantile sketches (rank error about 1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -71,12 +73,14 @@ def approx_top_senders(
 
 
 def approx_token_holder_counts(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Estimated distinct receivers per token (zero address excluded)."""
+    """Estimated distinct receivers per token (zero address excluded).
+
+    The sketch of a token with few receivers stays small, and most have few."""
     prepare(spark)
     e = load(spark, data_dir, "erc20_transfers", to_utc(as_of), ["blockchain", "contract_address", "to"])
     e = e.filter(F.col("to").isNotNull() & (F.col("to") != F.lit(ZERO_ADDRESS)))
     return e.groupBy("blockchain", "contract_address").agg(
-        F.approx_count_distinct("to", DISTINCT_RSD).cast("double").alias("receivers_est")
+        F.hll_sketch_estimate(F.hll_sketch_agg("to", F.lit(SKETCH_BITS))).cast("double").alias("receivers_est")
     )
 
 

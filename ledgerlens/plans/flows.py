@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc
 from ledgerlens.operators.joins import join_small
 from ledgerlens.session import prepare
-from ledgerlens.sources.tables import TABLES, load, read_raw
+from ledgerlens.sources.tables import TABLES, drop_copies, load
 
 TRANSFER_COLUMNS = [f.name for f in TABLES["evm_token_transfers"].schema.fields]
 
@@ -68,8 +68,8 @@ def address_exclusion_filter(
     return join_small(kept, excluded, F.col("tx_from") == F.col("_x"), "left_anti")
 
 
-def _transfers(spark, data_dir, as_of, cols):
-    return load(spark, data_dir, "evm_token_transfers", as_of, cols, dedupe=True)
+def _transfers(spark, data_dir, as_of, cols, where=None):
+    return load(spark, data_dir, "evm_token_transfers", as_of, cols, dedupe=True, where=where)
 
 
 def daily_whale_volume_by_token(
@@ -78,8 +78,8 @@ def daily_whale_volume_by_token(
     """Per chain, UTC day and symbol: count, USD volume and distinct senders of
     transfers above ``min_usd``."""
     prepare(spark)
-    tt = _transfers(spark, data_dir, to_utc(as_of), ["blockchain", "tx_hash", "evt_index", "block_time", "tx_from", "symbol", "amount_usd"])
-    big = tt.filter(F.col("amount_usd") > F.lit(float(min_usd)))
+    cols = ["blockchain", "tx_hash", "evt_index", "block_time", "tx_from", "symbol", "amount_usd"]
+    big = _transfers(spark, data_dir, to_utc(as_of), cols, F.col("amount_usd") > F.lit(float(min_usd)))
     return big.groupBy("blockchain", day_of("block_time").alias("day"), "symbol").agg(
         F.count(F.lit(1)).alias("transfers"),
         F.sum("amount_usd").alias("volume_usd"),
@@ -179,12 +179,17 @@ def whale_wallet_profiles(
 ) -> DataFrame:
     """Every wallet that sent a transfer above ``min_usd``: large transfers and
     volume, total volume, distinct destinations of its large transfers, first
-    transaction (any chain) and its labels."""
+    transaction (any chain) and its labels.
+
+    The whales are found first, so that only their transfers are freed of
+    copies and summed."""
     prepare(spark)
     as_of = to_utc(as_of)
-    tt = _transfers(spark, data_dir, as_of, ["blockchain", "tx_hash", "evt_index", "tx_from", "to", "amount_usd"])
-    tt = tt.filter(F.col("tx_from").isNotNull())
     large = F.col("amount_usd") > F.lit(float(min_usd))
+    cols = ["blockchain", "tx_hash", "evt_index", "tx_from", "to", "amount_usd", "ingested_at"]
+    tt = load(spark, data_dir, "evm_token_transfers", as_of, cols, where=F.col("tx_from").isNotNull())
+    senders = tt.filter(large).select("tx_from").distinct()
+    tt = drop_copies(join_small(tt, senders, "tx_from", "left_semi"), TABLES["evm_token_transfers"])
     per = tt.groupBy(F.col("tx_from").alias("address")).agg(
         F.count(F.when(large, 1)).alias("large_transfers"),
         F.sum(F.when(large, F.col("amount_usd"))).alias("large_volume_usd"),
@@ -215,12 +220,7 @@ def sample_token_transfers(
     transfer is kept independently with probability ``rate`` (hence the same
     rate on every day), and no global sort or count is needed."""
     prepare(spark)
-    tt = load(spark, data_dir, "evm_token_transfers", to_utc(as_of) if as_of else None, dedupe=True)
     h = F.xxhash64(F.lit(seed), "blockchain", "tx_hash", "evt_index")
-    bucket = F.pmod(h, F.lit(1_000_000))
-    return tt.filter(bucket < F.lit(int(round(rate * 1_000_000)))).withColumn("day", day_of("block_time"))
-
-
-def raw_row_count(spark: SparkSession, data_dir: str, name: str) -> int:
-    """Rows stored in one raw table (for checks)."""
-    return read_raw(spark, data_dir, name).count()
+    chosen = F.pmod(h, F.lit(1_000_000)) < F.lit(int(round(rate * 1_000_000)))
+    tt = load(spark, data_dir, "evm_token_transfers", to_utc(as_of) if as_of else None, dedupe=True, where=chosen)
+    return tt.withColumn("day", day_of("block_time"))

@@ -72,7 +72,7 @@ def fund_flow_reach(
     labels = _labels(spark, data_dir)
     seeds = labelled_addresses(labels, [seed_category]).select(F.col("address").alias("seed"))
     hubs = labelled_addresses(labels, HUB_CATEGORIES).select(F.col("address").alias("vertex"))
-    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["blockchain", "tx_hash", "evt_index", "from", "to"], dedupe=True)
+    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["from", "to"])  # repeats add no edge
     tok_edges = tt.filter(F.col("from").isNotNull() & F.col("to").isNotNull()).select(F.col("from").alias("src"), F.col("to").alias("dst"))
     edges = _native_edges(spark, data_dir, as_of).unionByName(tok_edges)
     visited = graph.bounded_reach(seeds, edges, hubs, max_hops)
@@ -110,7 +110,7 @@ def token_flow_fixpoint_taint(
     labels = _labels(spark, data_dir)
     seeds = labelled_addresses(labels, [seed_category]).select(F.col("address").alias("seed"))
     hubs = labelled_addresses(labels, HUB_CATEGORIES).select(F.col("address").alias("vertex"))
-    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["blockchain", "tx_hash", "evt_index", "from", "to", "block_time"], dedupe=True)
+    tt = load(spark, data_dir, "evm_token_transfers", as_of, ["from", "to", "block_time"])  # repeats change no time
     transfers = tt.filter(F.col("from").isNotNull() & F.col("to").isNotNull()).select(
         F.col("from").alias("src"), F.col("to").alias("dst"), F.col("block_time").alias("t")
     )

@@ -82,11 +82,6 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for local file checks."""
-    return path[5:] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path, or any path that a glob pattern names, exists in the
     session's Hadoop file system."""
@@ -95,4 +90,3 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(conf)
     return bool(fs.globStatus(p)) if "*" in path else bool(fs.exists(p))
-

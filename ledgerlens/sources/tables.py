@@ -43,7 +43,6 @@ class TableSpec:
     #: For re-delivered feeds: the arrival column; the earliest delivery wins.
     arrival_col: str | None = None
     never_null: tuple[str, ...] = field(default_factory=tuple)
-    row_key: str | None = None
     #: The table holds no row twice, so removing copies is a no-op and is
     #: skipped (it would cost a full shuffle).
     unique_rows: bool = False
@@ -61,7 +60,6 @@ TABLES: dict[str, TableSpec] = {
                 ("success", B), ("method_id", S)),
         "block_time", ("from", "to"), ("hash",), None,
         ("block_number", "block_time", "blockchain", "gas_price", "gas_used", "hash", "nonce", "success", "value"),
-        "hash",
     ),
     "gas_fees": TableSpec(
         "gas_fees",
@@ -69,7 +67,6 @@ TABLES: dict[str, TableSpec] = {
                 ("gas_used", L), ("gas_price", L), ("tx_fee", D), ("tx_fee_usd", D)),
         "block_time", ("tx_from",), (), None,
         ("block_number", "block_time", "blockchain", "gas_price", "tx_fee", "tx_hash"),
-        "tx_hash",
     ),
     "native_transfers": TableSpec(
         "native_transfers",
@@ -77,7 +74,6 @@ TABLES: dict[str, TableSpec] = {
                 ("from", S), ("to", S), ("value", S)),
         "tx_block_time", ("from", "to"), ("tx_hash", "trace_index"), None,
         ("from", "trace_index", "tx_block_number", "tx_block_time", "tx_hash", "value"),
-        "tx_hash",
     ),
     "evm_token_transfers": TableSpec(
         "evm_token_transfers",
@@ -88,14 +84,12 @@ TABLES: dict[str, TableSpec] = {
         ("blockchain", "tx_hash", "evt_index"), "ingested_at",
         ("amount", "block_time", "blockchain", "contract_address", "evt_index", "from", "ingested_at", "to",
          "tx_from", "tx_hash", "tx_to"),
-        "tx_hash",
     ),
     "solana_transactions": TableSpec(
         "solana_transactions",
         _schema(("id", S), ("block_slot", L), ("block_time", TS), ("signer", S), ("fee", L), ("success", B)),
         "block_time", (), ("id",), None,
         ("block_slot", "block_time", "id", "signer", "success"),
-        "id",
     ),
     "solana_token_transfers": TableSpec(
         "solana_token_transfers",
@@ -103,7 +97,6 @@ TABLES: dict[str, TableSpec] = {
                 ("token_mint_address", S), ("symbol", S), ("amount", D), ("amount_usd", D), ("ingested_at", TS)),
         "block_time", (), ("tx_id", "instruction_index"), "ingested_at",
         ("amount", "block_time", "from_owner", "ingested_at", "instruction_index", "token_mint_address", "tx_id"),
-        "tx_id",
     ),
     "erc20_transfers": TableSpec(
         "erc20_transfers",
@@ -112,7 +105,6 @@ TABLES: dict[str, TableSpec] = {
         "evt_block_time", ("contract_address", "from", "to"), ("evt_tx_hash", "evt_index"), None,
         ("blockchain", "contract_address", "evt_block_number", "evt_block_time", "evt_index", "evt_tx_hash",
          "from", "to"),
-        "evt_tx_hash",
         True,
     ),
     "contract_creations": TableSpec(
@@ -121,21 +113,18 @@ TABLES: dict[str, TableSpec] = {
                 ("tx_hash", S)),
         "block_time", ("address", "from"), ("tx_hash",), None,
         ("address", "block_number", "block_time", "blockchain", "from", "tx_hash"),
-        "address",
     ),
     "token_metadata": TableSpec(
         "token_metadata",
         _schema(("contract_address", S), ("blockchain", S), ("symbol", S), ("name", S), ("decimals", I)),
         None, ("contract_address",), ("blockchain", "contract_address"), None,
         ("blockchain", "contract_address"),
-        "contract_address",
     ),
     "latest_prices": TableSpec(
         "latest_prices",
         _schema(("contract_address", S), ("blockchain", S), ("symbol", S), ("price", D), ("minute", TS)),
         "minute", ("contract_address",), (), None,
         ("blockchain", "contract_address", "minute", "price"),
-        "contract_address",
         True,
     ),
     "minute_prices": TableSpec(
@@ -143,14 +132,12 @@ TABLES: dict[str, TableSpec] = {
         _schema(("contract_address", S), ("blockchain", S), ("minute", TS), ("price", D), ("symbol", S)),
         "minute", ("contract_address",), (), None,
         ("blockchain", "contract_address", "minute", "price"),
-        "contract_address",
     ),
     "address_labels": TableSpec(
         "address_labels",
         _schema(("address", S), ("blockchain", S), ("category", S), ("name", S), ("created_at", TS)),
         None, ("address",), ("address", "category"), None,
         ("address", "blockchain", "category", "created_at", "name"),
-        "address",
         True,
     ),
 }
