@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from compare import assert_same_rows, rows_of_spark
-from ledgerlens.plans import chain_activity, reports
+from ledgerlens.plans import chain_activity, flows, reports
 from ledgerlens.sources.tables import SchemaError, TABLES
 
 AS_OF = datetime(2024, 1, 30, 18, tzinfo=timezone.utc)
@@ -121,3 +121,8 @@ def test_plans_push_time_filters_and_stay_in_the_jvm(spark, sf001, job):
     assert "LessThanOrEqual(" in plan and "PushedFilters" in plan
     for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
         assert bad not in plan
+
+
+def test_amount_filter_of_whale_volume_reaches_the_scan(spark, sf001):
+    plan = _plan(flows.daily_whale_volume_by_token(spark, sf001))
+    assert "GreaterThan(amount_usd,1000000.0)" in plan

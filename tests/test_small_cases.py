@@ -6,7 +6,7 @@ from datetime import datetime, timedelta, timezone
 
 import pytest
 
-from ledgerlens.plans import reports
+from ledgerlens.plans import flows, graph_jobs, reports, token_jobs
 from ledgerlens.sources.tables import TABLES
 
 UTC = timezone.utc
@@ -208,8 +208,6 @@ def test_repeated_price_multiplies_rows_g6(spark):
 
 
 def test_holder_concentration_by_hand(spark):
-    from ledgerlens.plans import token_jobs
-
     zero = "0x" + "0" * 40
     tok_one, tok_even, tok_mixed = addr("t1"), addr("t2"), addr("t3")
     moves = [
@@ -238,8 +236,6 @@ def test_holder_concentration_by_hand(spark):
 
 
 def test_exchange_deposit_clusters_by_hand(spark):
-    from ledgerlens.plans import flows
-
     ex1, ex2 = addr("ex1"), addr("ex2")
     # Made-up label rows for two exchange hot wallets.
     labels = [
@@ -353,3 +349,58 @@ def test_deployer_rollup_by_hand(spark):
     # tok_b: 0.5 * 4e21 / 1e18 = 2000; peak 0.5 gives 2000 >= 1000.
     assert got[("base", dev2)].tokens_created == 1 and math.isclose(got[("base", dev2)].average_market_cap, 2000.0)
     assert got[("base", dev2)].success_rate == 100.0
+
+
+def transfer(i, sender, receiver, usd, when, arrived=None):
+    """A made-up token transfer; the same ``i`` is the same transfer delivered again."""
+    return {"blockchain": "base", "tx_hash": f"0x{i:064x}", "evt_index": 0, "block_time": when, "tx_from": sender, "tx_to": receiver,
+            "from": sender, "to": receiver, "contract_address": addr("tok"), "symbol": "TOK", "amount": 1.0, "amount_usd": usd,
+            "ingested_at": arrived or when}
+
+
+def label(tag, category):
+    return {"address": addr(tag), "blockchain": "base", "category": category, "name": tag, "created_at": t("01-01")}
+
+
+FLOWS = {
+    "evm_token_transfers": [
+        transfer(1, addr("w"), addr("x"), 2e6, t("01-28", "10:00")),
+        transfer(1, addr("w"), addr("x"), 2e6, t("01-28", "10:00"), t("01-29", "10:00")),  # delivered twice
+        transfer(2, addr("w"), addr("m"), 50.0, t("01-28", "11:00")),
+        transfer(3, addr("m"), addr("n"), 1e6, t("01-28", "12:00")),  # exactly at the bound: not large
+        transfer(4, addr("x"), addr("m"), 30.0, t("01-28", "13:00")),
+        transfer(5, addr("x"), addr("z"), None, t("01-28", "14:00")),  # no price
+        transfer(6, addr("w"), addr("q"), 5e6, t("01-30", "18:01")),  # after the reporting instant
+    ],
+    "address_labels": [label("x", "cex"), label("w", "fund")],
+    "evm_transactions": [tx(addr("w"), t("01-03")), tx(addr("w"), t("01-02"), chain="ethereum"), tx(addr("m"), t("01-01"))],
+}
+
+
+def test_whale_flows_by_hand(spark):
+    d = write(spark, FLOWS)
+    (whale,) = flows.whale_wallet_profiles(spark, d).collect()
+    assert whale[:5] == (addr("w"), 1, 2e6, 2e6 + 50, 1) and whale["labels"] == ["fund"]
+    assert whale["first_seen"].day == 2
+    (day,) = flows.daily_whale_volume_by_token(spark, d).collect()
+    assert day[2:] == ("TOK", 1, 2e6, 1)
+    (net,) = flows.exchange_net_flows(spark, d).collect()
+    assert net[2:] == (addr("x"), 2e6, 30.0, 2e6 - 30)
+
+
+def test_fund_reach_by_hand(spark):
+    """The fund reaches an exchange, which is not passed through, and two wallets."""
+    d = write(spark, FLOWS)
+    got = {r["address"]: (r["hops"], r["seeds"]) for r in graph_jobs.fund_flow_reach(spark, d).collect()}
+    assert got == {addr("x"): (1, 1), addr("m"): (1, 1), addr("n"): (2, 1)}
+
+
+def test_holder_balances_by_hand(spark):
+    """A mint of 100, 40 of them passed on and 10 burnt; the zero address holds nothing."""
+    zero = "0x" + "0" * 40
+    moves = [(zero, addr("a"), "100"), (addr("a"), addr("b"), "40"), (addr("b"), zero, "10")]
+    rows = [{"blockchain": "base", "contract_address": addr("tok"), "evt_tx_hash": f"0x{i:064x}", "evt_index": 0,
+             "evt_block_time": t("01-20"), "evt_block_number": i, "from": a, "to": b, "value": v} for i, (a, b, v) in enumerate(moves)]
+    d = write(spark, {"erc20_transfers": rows})
+    got = {r["holder"]: (int(r["balance"]), r["transfers_in"], r["transfers_out"]) for r in token_jobs.token_holder_balances(spark, d).collect()}
+    assert got == {addr("a"): (60, 1, 1), addr("b"): (30, 1, 1)}
