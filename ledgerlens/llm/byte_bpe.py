@@ -14,6 +14,7 @@ Ids equal those of the tiktoken library for the same ranks and split pattern.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 import os
 from collections.abc import Iterator
@@ -232,7 +233,11 @@ def encode_documents(documents: DataFrame, tokenizer_dir: str | None = None, ran
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = _tokenizer(rank_file, SPLIT_PATTERN)
         for piece in pieces(batches):
-            ids = bpe.encode_texts([t or "" for t in piece.column("text").to_pylist()])
+            gc.disable()  # millions of short lists, none of them in a cycle
+            try:
+                ids = bpe.encode_texts([t or "" for t in piece.column("text").to_pylist()])
+            finally:
+                gc.enable()
             columns = {
                 "doc_id": piece.column("doc_id"),
                 "n_tokens": pa.array([i.count(" ") + 1 if i else 0 for i in ids], pa.int64()),
