@@ -59,6 +59,37 @@ def find_emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", done)
 
 
+#: Characters of an account number by country.
+IBAN_LENGTHS = {
+    country: length
+    for length, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR",
+        27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
+_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
+
+
+def find_ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers that their remainder confirms.
+
+    Words in capitals or digits may follow a number and look like more of it,
+    so it ends where its country's length says, or else at the last word end
+    that the remainder confirms.
+    """
+    found = _IBAN.search(text)
+    while found:
+        a, b = found.span()
+        ends = [b, *(i for i in range(b - 1, a, -1) if text[i] == " ")]
+        exact = [i for i in ends if len(text[a:i].replace(" ", "")) == IBAN_LENGTHS.get(text[a : a + 2])]
+        end = next((i for i in exact or ends if mod97(text[a:i])), None)
+        if end:
+            yield a, end
+        found = _IBAN.search(text, end or a + 4)
+
+
 def _finder(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     find = re.compile(pattern).finditer
     return lambda text: (m.span() for m in find(text))
@@ -81,7 +112,7 @@ KINDS = (
     Kind("ip", _finder(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}"), lambda s: all(len(x.lstrip("0")) <= 3 and int(x) <= 255 for x in s.split(".")), 0.6, re.compile(r"(?i)\bip\b|address|host")),
     Kind("card", _finder(r"[0-9](?:[ -]?[0-9])+"), lambda s: 16 <= len(d := _digits(s)) <= 19 and luhn(d), 0.8, re.compile(r"(?i)card|visa|credit")),
     Kind("phone", _finder(r"\+[0-9][ ().0-9-]+[0-9]"), lambda s: 8 <= len(_digits(s)) <= 15, 0.7, re.compile(r"(?i)phone|tel|call|mobile")),
-    Kind("iban", _finder(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), mod97, 0.7, re.compile(r"(?i)iban|account|bank")),
+    Kind("iban", find_ibans, lambda s: True, 0.7, re.compile(r"(?i)iban|account|bank")),
     Kind("ssn", _finder(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"), lambda s: s[:3] not in ("000", "666") and s[0] != "9" and s[4:6] != "00" and s[7:] != "0000", 0.2, re.compile(r"(?i)\bssn\b|social security")),
 )
 

@@ -53,3 +53,13 @@ def test_redaction_and_odd_rows(spark, corpus, no_documents):
 def test_long_runs_take_linear_time():
     for run in ("a" * 300_000, "1" * 300_000, "1." * 150_000, "+" * 300_000, "a@" * 150_000, "+1" + " " * 300_000):
         pii.find_spans(run)
+
+
+def test_words_after_an_account_number():
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68539007547034"
+    for text, expected in (
+        (f"{spanish} BIC CAIXESBB", [spanish]), (f"pay {belgian} EUR 100", [belgian]), (f"AB12 {spanish} {belgian} 2024", [spanish, belgian]),
+        (f"{spanish[:-1]}3 BIC", []),
+    ):
+        assert [text[a:b] for k, a, b, _ in pii.find_spans(text) if k == "iban"] == expected, text
+    assert pii.redact(f"to {spanish} BIC", pii.find_spans(f"to {spanish} BIC")) == "to <IBAN> BIC"
