@@ -201,7 +201,14 @@ def simhash_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max
 
 
 def keep_one_per_group(documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents whose doc_id is the smallest of its group, with all their columns."""
-    groups = simhash_groups(documents, shingle_words, max_bits)
-    kept = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """One document of each group, with all its columns: that of the smallest doc_id.
+
+    Rows are told apart by a number of their own, so of rows that share a
+    doc_id one stays, and documents without one count as the last of their group.
+    """
+    numbered = documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document"))
+    rows = Scratch(documents.sparkSession, "simhash-rows").keep(numbered)  # written, so that the numbers stay
+    order = F.struct(F.col("document.doc_id").isNull().alias("unnamed"), F.col("document.doc_id").alias("doc_id"), "row")
+    groups = simhash_groups(rows.select(order.alias("doc_id"), F.col("document.text").alias("text")), shingle_words, max_bits)
+    kept = groups.filter("doc_id.row = component_id.row").select("doc_id.row")
+    return rows.join(kept, "row", "left_semi").select("document.*")

@@ -50,3 +50,11 @@ def test_shards_lose_no_link(spark, monkeypatch):
 
 def test_no_documents(no_documents):
     assert simhash.simhash_groups(no_documents).count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    copy, other, third = "one text that stands here several times", "a text that nothing else resembles at all", "yet another text of its own kind"
+    rows = [(None, copy), (7, copy), (7, copy), (9, copy), (None, other), (7, third)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = sorted(simhash.keep_one_per_group(docs).collect(), key=lambda r: r.text)
+    assert [(r.doc_id, r.text) for r in kept] == [(None, other), (7, copy), (7, third)]
