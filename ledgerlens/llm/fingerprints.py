@@ -20,9 +20,12 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators.joins import join_small
 
-#: Cells of a fingerprint; three equal parts, of which each digest has one cell.
+#: Cells of the smallest fingerprint, in three equal parts of which each digest has one cell; larger ones double it.
 CELLS = 36
 
+#: Cells by digest that a fingerprint has at least, so that it tells two versions apart that share nothing.
+CELLS_PER_DIGEST = 2.5
+
 #: Cells of a retry by digests in both versions, one size after the other.
 RETRIES = (2.0, 4.0)
 
@@ -35,14 +38,40 @@ _POSITION = (1 << 24) - 1
 #: Documents that are put next to each other in one sort.
 NEIGHBOURS = 1024
 
-#: Where a text is cut: at line ends, and after sentences that end in one of these letters.
-CUT = r"\n|(?<=[a-c]\.) "
+#: Marks that end a sentence in scripts other than Latin, Greek and Cyrillic, often without a space after them.
+_ENDS = (
+    r"\u0589\u061D-\u061F\u06D4\u0700-\u0702\u07F9\u0837\u0839\u083D\u083E\u0964\u0965\u0F0D\u0F0E\u104A\u104B\u1362\u1367\u1368\u166E\u1735\u1736\u17D4\u17D5"
+    r"\u1803\u1809\u1944\u1945\u1AA8-\u1AAB\u1B5A\u1B5B\u1B5E\u1B5F\u1C3B\u1C3C\u1C7E\u1C7F\u203C\u203D\u2047-\u2049\u2CF9-\u2CFB\u3002\uA4FF\uA60E\uA60F\uA6F3\uA6F7"
+    r"\uA876\uA877\uA8CE\uA8CF\uA92F\uA9C8\uA9C9\uAA5D-\uAA5F\uAAF0\uAAF1\uABEB\uFE12\uFE15\uFE16\uFE52\uFE56\uFE57\uFF01\uFF0E\uFF1F\uFF61"
+)
+
+#: Where a text is cut: at line ends and after every sentence.
+CUT = rf"""\n|(?<=[.!?\u2026]["')\]\u00BB\u201D\u2019]{{0,2}})\s+|(?<=[\u0589-\uFFFF&&[{_ENDS}]])\s*"""
+
+#: Characters from which a stretch without such a place is cut by its content, and those of a piece on average and at most.
+LONG, PIECE, LONGEST = 100, 64, 256
+
+
+def _cut_long(part: Column) -> Column:
+    """Pieces of a long stretch.
+
+    Whether it is cut after a word (in scripts without small letters, after a
+    character) depends on that word and the one before only, so an edit moves
+    no cut but those next to it.  The chance grows with the word's length,
+    which makes pieces equally long in all scripts.
+    """
+
+    def marked(words: Column) -> Column:
+        ends = lambda w, i: F.pmod(F.xxhash64(F.get(words, i - 1), w), F.lit(PIECE)) < F.length(w)
+        return F.transform(words, lambda w, i: F.when(ends(w, i), F.concat(w, F.lit("\n"))).otherwise(w))
+
+    return F.split(F.array_join(_with(F.split(part, r"(?<=\P{Ll})"), marked), ""), rf"\n|(?<=\G.{{{LONGEST}}})")
 
 
 def paragraphs(text: Column) -> Column:
-    """Distinct digests of the text's paragraphs that are not blank."""
-    parts = F.filter(F.split(F.coalesce(text, F.lit("")), CUT), lambda p: F.length(F.trim(p)) > 0)
-    return F.array_distinct(F.transform(parts, lambda p: F.xxhash64(p)))
+    """Distinct digests of the text's sentences, and of the pieces of long ones, that are not blank."""
+    parts = F.transform(F.split(F.coalesce(text, F.lit("")), CUT), lambda p: F.when(F.length(p) > LONG, _cut_long(p)).otherwise(F.array(p)))
+    return F.array_distinct(F.transform(F.filter(F.flatten(parts), lambda p: F.length(F.trim(p)) > 0), lambda p: F.xxhash64(p)))
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -95,6 +124,12 @@ def sketch(digests: Column, size: Column) -> Column:
     return _add(empty, _entries(F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key"))), size, 1))
 
 
+def fingerprint_size(digests: Column) -> Column:
+    """Cells of the fingerprint of a text with these digests."""
+    doublings = F.ceil(F.log2(F.greatest(F.size(digests) * CELLS_PER_DIGEST / CELLS, F.lit(1.0))))
+    return (F.pow(F.lit(2.0), doublings) * CELLS).cast("int")
+
+
 def subtract(a: Column, b: Column) -> Column:
     """Cell by cell difference of two tables of one size."""
     return F.zip_with(a, b, lambda x, y: _entry(x["at"], x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"])))
@@ -103,20 +138,21 @@ def subtract(a: Column, b: Column) -> Column:
 def peel(cells: Column, size: Column) -> Column:
     """The differing digests with their side (1 or -1), or null if the table does not empty."""
 
-    def single(table: Column) -> Column:
-        alone = F.filter(table, lambda c: F.when(F.abs(c["n"]) == 1, F.xxhash64(c["key"]) == c["check"]).otherwise(False))
-        return F.array_distinct(F.transform(alone, lambda c: F.struct(c["n"].alias("n"), c["key"].alias("key"))))
+    def side(table: Column, n: int) -> Column:
+        alone = F.filter(table, lambda c: F.when(c["n"] == n, F.xxhash64(c["key"]) == c["check"]).otherwise(False))
+        keys = F.array_distinct(F.transform(alone, lambda c: c["key"]))  # plain numbers: distinct structs are found by comparing all pairs
+        return F.transform(keys, lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
 
-    def state(table: Column, found: Column | None) -> Column:
+    def state(table: Column, found: Column) -> Column:
         held = F.filter(table, lambda c: (c["n"] != 0) | (c["key"] != 0))  # the digests left have all their cells here
-        return _with(held, lambda t: _with(single(t), lambda s: F.struct(t.alias("cells"), s.alias("single"), (s if found is None else F.concat(found, s)).alias("found"))))
+        return F.struct(held.alias("cells"), found.alias("found"))
 
     def again(now: Column, _: Column) -> Column:
-        taken = lambda: _add(now["cells"], _entries(now["single"], size, -1))
-        return F.when(F.size(now["single"]) == 0, now).otherwise(state(taken(), now["found"]))
+        single = F.concat(side(now["cells"], 1), side(now["cells"], -1))
+        return _with(single, lambda s: F.when(F.size(s) == 0, now).otherwise(state(_add(now["cells"], _entries(s, size, -1)), F.concat(now["found"], s))))
 
     emptied = lambda now: F.when(F.size(now["cells"]) == 0, now["found"])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), state(cells, None), again, emptied)
+    return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), state(cells, F.array().cast("array<struct<n: int, key: long>>")), again, emptied)
 
 
 def likeness(a: Column, b: Column, differing: Column) -> Column:
@@ -130,11 +166,16 @@ def as_text(cells: Column) -> Column:
     return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["key"]), F.lit(":"), F.hex(c["check"]))), " ")
 
 
+def fitted(digests: Column, own: Column, other: Column) -> Column:
+    """The table ``own`` of the digests, sketched anew if ``other`` is larger."""
+    return F.when(F.size(own) >= F.size(other), own).otherwise(sketch(digests, F.size(other)))
+
+
 def differences(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
     """The digests in which two versions (arrays of digests) differ, each with its side.
 
-    The fingerprints at hand are subtracted first; if that table does not
-    empty, both versions are sketched anew in larger ones.  Should the last
+    The tables at hand, both of one size, are subtracted first; if that does
+    not empty, both versions are sketched anew in larger ones.  Should the last
     size fail too, the digests themselves are compared.
     """
 
@@ -145,7 +186,7 @@ def differences(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Col
         size = (F.ceil((F.size(a) + F.size(b)) * share / 3) * 3 + 9).cast("int")
         return F.when(found.isNotNull(), found).otherwise(_with(size, lambda z: peel(subtract(sketch(a, z), sketch(b, z)), z)))
 
-    found = F.aggregate(F.array(*map(F.lit, RETRIES)), peel(subtract(sketch_a, sketch_b), F.lit(CELLS)), larger)
+    found = F.aggregate(F.array(*map(F.lit, RETRIES)), peel(subtract(sketch_a, sketch_b), F.size(sketch_a)), larger)
     return F.coalesce(found, F.concat(side(a, b, 1), side(b, a, -1)))
 
 
@@ -181,8 +222,10 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     without paragraphs have an empty table and are alike; repeated rows stay.
     """
     d = versions.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(paragraphs(F.col(c)).alias(p) for c, p in (("text", "_a"), ("edited", "_b"), ("next_text", "_c"))))
-    d = d.select("*", *(sketch(F.col(p), F.lit(CELLS)).alias(f"{p}s") for p in ("_a", "_b", "_c")))
-    compared = ((p, differences(F.col("_a"), F.col(p), F.col("_as"), F.col(f"{p}s"))) for p in ("_b", "_c"))
+    d = d.select("*", *(sketch(F.col(p), fingerprint_size(F.col(p))).alias(f"{p}s") for p in ("_a", "_b", "_c")))
+    pairs = (("_a", "_b"), ("_b", "_a"), ("_a", "_c"), ("_c", "_a"))
+    d = d.select("*", *(fitted(F.col(p), F.col(f"{p}s"), F.col(f"{q}s")).alias(f"{p}{q}") for p, q in pairs))
+    compared = ((p, differences(F.col("_a"), F.col(p), F.col(f"_a{p}"), F.col(f"{p}_a"))) for p in ("_b", "_c"))
     d = d.select("*", *(found.alias(f"{p}_differ") for p, found in compared))
     return d.select(
         "doc_id", "n_chars", "edited_sha256",

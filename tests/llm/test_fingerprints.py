@@ -41,3 +41,23 @@ def test_neighbours_across_blocks(spark, no_documents):
     got = {r.doc_id: r.next_text for r in fingerprints.with_next_text(df).collect()}
     assert got == {i: f"t{j}" for i, j in zip(ids, [900_000, *ids], strict=False)}
     assert fingerprints.with_next_text(no_documents).count() == 0
+
+
+def test_unchanged_halves_are_seen_in_any_script(spark):
+    # Made-up texts: sentences of several scripts on one line, and stretches without any mark.
+    words = ["".join(chr(97 + (i * j) % 26) for j in range(2, 8)) for i in range(1, 400)]
+    signs = "".join(chr(0x4E00 + i * i % 5003) for i in range(600))
+    texts = [
+        " ".join(f"The {w} went by." for w in words[:40]), " ".join(f"Где же {i} дом?" for i in range(40)), "".join(f"第{i}天我们去了那里。" for i in range(60)),
+        " ".join(f"यह {i} घर है।" for i in range(40)), " ".join(words), signs, "x" * 3000, "again " * 500,
+    ]
+    df = spark.createDataFrame([(i, t, "0123456789 " * 400) for i, t in enumerate(texts)], "doc_id long, text string, next_text string")
+    rows = fingerprints.compare_versions(fingerprints.edit_halves(df)).collect()
+    assert len(rows) == len(texts) and all(0 < r.near_edited < 1 for r in rows), [r.near_edited for r in rows]
+
+
+def test_fingerprints_grow_with_their_texts(spark):
+    texts = ["One. Two.", " ".join(f"Sentence {i}." for i in range(500))]
+    df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "doc_id long, text string, next_text string")
+    sizes = {r.doc_id: len(r.fingerprint.split()) for r in fingerprints.compare_versions(fingerprints.edit_halves(df)).collect()}
+    assert sizes[0] == fingerprints.CELLS and sizes[1] >= 2 * 500
