@@ -104,6 +104,12 @@ def _cut_windows(hashes, base: int, cells: np.ndarray, length: int) -> tuple[np.
     return at, at, np.repeat(anchor, n), whole, whole
 
 
+def _with_lists(texts: DataFrame, lists: DataFrame, name: str, how: str) -> DataFrame:
+    """``texts`` with the column ``name`` of ``lists``; texts without a doc_id find theirs too."""
+    lists = lists.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_text_key"), name)
+    return texts.join(lists, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_key") == F.col("_text_key")), how).select(*_KEY, "text", name)
+
+
 def _refine(texts: DataFrame, open_cells: DataFrame, cut: Callable, length: int) -> DataFrame:
     """Cut the open cells of each text into smaller ones."""
     lists = open_cells.groupBy(*_KEY).agg(F.flatten(F.collect_list(F.array("lo", "hi", "anchor"))).alias("cells"))
@@ -120,7 +126,7 @@ def _refine(texts: DataFrame, open_cells: DataFrame, cut: Callable, length: int)
             columns = [np.concatenate(c) for c in zip(*made, strict=True)]
             yield _cells(piece, owner, columns)
 
-    return texts.join(lists, _KEY).select(*_KEY, "text", "cells").mapInArrow(run, f"doc_id {id_type}, text_key long, {_CELLS}")
+    return _with_lists(texts, lists, "cells", "inner").mapInArrow(run, f"doc_id {id_type}, text_key long, {_CELLS}")
 
 
 def _cells(piece: pa.RecordBatch, owner: pa.Array, columns: list[np.ndarray]) -> pa.RecordBatch:
@@ -207,6 +213,6 @@ def remove_repeats(documents: DataFrame, length: int = LENGTH, gram: int = GRAM)
             columns = [pa.array(kept, pa.binary()), *(pa.array(c, pa.int64()) for c in (n_bytes, n_removed, n_spans))]
             yield pa.RecordBatch.from_arrays([piece.column("doc_id"), *columns], ["doc_id", "kept", "n_bytes", "n_removed", "n_spans"])
 
-    joined = texts.join(lists, _KEY, "left").select("doc_id", "text", "starts")
+    joined = _with_lists(texts, lists, "starts", "left").select("doc_id", "text", "starts")
     return joined.mapInArrow(run, f"doc_id {id_type}, kept binary, n_bytes long, n_removed long, n_spans long")
 

@@ -36,3 +36,10 @@ def test_repeated_rows_and_no_documents(spark, no_documents):
     docs = spark.createDataFrame([(1, "abcdefghij" * 3), (1, "abcdefghij" * 3), (1, "other text"), (2, "klmnopqrst")], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(docs, 10, 4).collect()) == [(1, 0), (1, 30), (1, 30), (2, 0)]
     assert repeats.remove_repeats(no_documents).count() == 0
+
+
+def test_documents_without_ids_lose_their_repeats(spark, corpus):
+    texts = [d.text for d in corpus.select("text").collect()]
+    docs = spark.createDataFrame([(None if i % 2 else i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    rows = repeats.remove_repeats(docs, 60, 20).collect()
+    assert Counter((bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in rows) == Counter(plain_removal(texts, 60))
