@@ -1,14 +1,8 @@
 """Removing passages that repeat anywhere in a corpus, byte for byte.
 
-Every text position starts a suffix, and a passage repeats where the suffixes
-of two positions share their first ``length`` bytes.  As in bucket-pointer
-refinement, suffixes start in buckets of equal q-grams and a bucket is refined
-by the identifiers of what stands at other offsets, level by level; positions
-that are alone in their bucket leave at once, and one that is not separated at
-a level hands its bucket on to the next.
-
-Sorting every suffix of a large corpus would move many times its size, so
-positions are refined in runs.  Each window of ``length`` bytes picks the
+A passage repeats where the windows of ``length`` bytes at two positions are
+equal.  Moving a row for every position of a large corpus would take many times
+its size, so positions are compared in runs.  Each window of ``length`` bytes picks the
 q-gram with the smallest hash in it, and neighbouring windows mostly pick the
 same one.  Equal windows pick equal q-grams at equal offsets, so only runs in
 the same q-gram bucket can hold equal windows:
