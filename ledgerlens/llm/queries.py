@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import byte_bpe, chat, fingerprints, mixing, pii, quality, repeats, simhash, toxicity
+from ledgerlens.llm import byte_bpe, chat, fingerprints, jaccard, mixing, pii, quality, repeats, simhash, toxicity, whitening
 from ledgerlens.llm.tables import read_table
 
 
@@ -68,3 +68,13 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of 400 repeated bytes are gone."""
     left = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document's set of word n-grams, and its group of similar documents."""
+    return jaccard.jaccard_groups(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uncorrelated components of unit variance of every embedding."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
