@@ -23,23 +23,23 @@ groups is left out.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import Scratch
-from ledgerlens.llm.textscan import SEPARATORS, Rolling, TextBlock, pieces
+from ledgerlens.llm.textscan import SEPARATORS, Rolling, TextBlock, mix, pieces
 from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import join_small
 
 #: Words of a shingle, and the similarity in percent from which documents link.
 SHINGLE_WORDS, MIN_PERCENT = 5, 80
 
-#: Buckets that count how often shingles occur; they only order the sets. A larger corpus tells rare from common better with more.
-FREQUENCY_BUCKETS = 1 << 18
+#: Buckets that count how often shingles occur, and how many of them are added up together. The counts only order the sets.
+FREQUENCY_BUCKETS, TOGETHER = 1 << 22, 1 << 16
 
 #: Classes of the suffix filter.
 CLASSES = 16
@@ -48,7 +48,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _WORD = np.ones(256, bool)
 _WORD[list(SEPARATORS)] = False
-_SETS = "doc_id {}, row long, n_shingles long, signature binary, shingles array<long>, spread array<int>"
+_SIGNATURE = ["high", "low"]
 
 
 def _shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -69,51 +69,93 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def shingle_frequencies(documents: DataFrame, words: int = SHINGLE_WORDS) -> np.ndarray:
-    """How many shingles of the corpus fall into each bucket (one row per bucket reaches Spark's driver)."""
+    """How often the shingles of each bucket occur in the corpus, in quarters of a doubling.
+
+    Tasks count all buckets and pass them on in compressed parts, which are
+    added up one by one; a few kilobytes for each part reach Spark's driver.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n = np.zeros(FREQUENCY_BUCKETS, np.int64)
         for piece in pieces(batches):
-            n += np.bincount(_bucket(_shingles(piece.column("text"), words)[0]), minlength=FREQUENCY_BUCKETS)
-        full = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(full.astype(np.int32)), pa.array(n[full])], ["bucket", "n"])
-
-    rows = documents.select("text").mapInArrow(count, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    total = np.zeros(FREQUENCY_BUCKETS, np.int64)
-    total[rows["bucket"].to_numpy(np.int64)] = rows["n"].to_numpy(np.int64)
-    return total
-
-
-def shingle_sets(documents: DataFrame, frequencies: np.ndarray, words: int = SHINGLE_WORDS) -> DataFrame:
-    """doc_id, row (a number of its own), n_shingles, signature (equal for equal
-    sets), shingles (rarest first) and spread (how many fall in each class)."""
+            np.add.at(n, _bucket(_shingles(piece.column("text"), words)[0]), 1)
+        yield from parts(enumerate(n.reshape(-1, TOGETHER)))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, n in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                total[part] = total.get(part, 0) + np.frombuffer(decompress(n), np.int64)
+        yield from parts(total.items())
+
+    def parts(counts: Iterator[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        rows = [(part, compress(n.tobytes(), 1)) for part, n in counts]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows])], ["part", "n"])
+
+    schema = "part int, n binary"
+    rows = documents.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect()
+    total = np.zeros((FREQUENCY_BUCKETS // TOGETHER, TOGETHER), np.int64)
+    for part, n in rows:
+        total[part] = np.frombuffer(decompress(n), np.int64)
+    return np.rint(4 * np.log2(1.0 + total.ravel())).astype(np.uint8)
+
+
+def _distinct(texts: pa.Array, words: int, frequencies: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct shingles of each text, rarest first if frequencies are given, the texts, and where each text's shingles begin."""
+    hashes, text = _shingles(texts, words)
+    order = np.lexsort((hashes, text) if frequencies is None else (hashes, frequencies[_bucket(hashes)], text))
+    hashes, text = hashes[order], text[order]
+    new = np.ones(len(hashes), bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
+    hashes, text = hashes[new], text[new]
+    return hashes, text, np.searchsorted(text, np.arange(len(texts) + 1))
+
+
+def _signatures(hashes: np.ndarray, ends: np.ndarray) -> list[pa.Array]:
+    """128 bits in two halves, which are equal for equal sets, whatever their order."""
+    sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(mix(hashes ^ np.uint64(salt))), dtype=np.uint64)])[ends] for salt in (0x5851F42D4C957F2D, 0x14057B7EF767814F)]
+    return [pa.array(np.diff(s).view(np.int64)) for s in sums]
+
+
+def document_prefixes(documents: DataFrame, frequencies: np.ndarray, percent: int = MIN_PERCENT, words: int = SHINGLE_WORDS) -> DataFrame:
+    """What is known of every document before it is compared.
+
+    doc_id, row (a number of its own), n (size of its set), high and low (equal
+    for equal sets), spread (how many shingles fall in each class) and first:
+    its rarest shingles, of which a similar set holds one among its own first.
+    """
     id_type = documents.schema["doc_id"].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
-            hashes, text = _shingles(piece.column("text"), words)
-            order = np.lexsort((hashes, frequencies[_bucket(hashes)], text))
-            hashes, text = hashes[order], text[order]
-            new = np.ones(len(hashes), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (text[1:] != text[:-1])
-            hashes, text = hashes[new], text[new]
-            n = np.bincount(text, minlength=piece.num_rows)
-            ends = np.concatenate([[0], np.cumsum(n)])
+            hashes, text, ends = _distinct(piece.column("text"), words, frequencies)
+            n = np.diff(ends)
+            at = np.arange(len(hashes)) - ends[text]
+            length = np.where(n > 0, n + (-n * percent) // 100 + 1, 0)
             spread = np.bincount(text * CLASSES + (hashes % np.uint64(CLASSES)).astype(np.int64), minlength=piece.num_rows * CLASSES)
-            signatures = [blake2b(hashes[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends[:-1], ends[1:], strict=True)]
             columns = [
-                piece.column("doc_id"), piece.column("row"), pa.array(n.astype(np.int64)), pa.array(signatures, pa.binary()),
-                pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64))),
+                piece.column("doc_id"), piece.column("row"), pa.array(n), *_signatures(hashes, ends),
                 pa.ListArray.from_arrays(pa.array(np.arange(0, len(spread) + 1, CLASSES, dtype=np.int32)), pa.array(spread.astype(np.int32))),
+                pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(length)]).astype(np.int32)), pa.array(hashes[at < length[text]].view(np.int64))),
             ]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n_shingles", "signature", "shingles", "spread"])
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "row", "n", *_SIGNATURE, "spread", "first"])
 
-    return documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row")).mapInArrow(scan, _SETS.format(id_type))
+    numbered = documents.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    return numbered.mapInArrow(scan, f"doc_id {id_type}, row long, n long, high long, low long, spread array<int>, first array<long>")
 
 
-def prefix_length(n: Column, percent: int) -> Column:
-    """Shingles of a set of ``n`` of which a similar set holds at least one among its own first."""
-    return (n - F.ceil(n * percent / 100) + 1).cast("int")
+def shingle_sets(documents: DataFrame, wanted: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
+    """row and shingles: the whole sets of the ``wanted`` rows, found by their signatures."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in pieces(batches):
+            hashes, _, ends = _distinct(piece.column("text"), words)
+            sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([*_signatures(hashes, ends), sets], [*_SIGNATURE, "shingles"])
+
+    every = documents.select("text").mapInArrow(scan, "high long, low long, shingles array<long>")
+    return join_small(every, wanted, _SIGNATURE).select("row", "shingles").dropDuplicates(["row"])
 
 
 def candidates(left: DataFrame, right: DataFrame, percent: int, also: str = "true") -> DataFrame:
@@ -134,9 +176,7 @@ def candidates(left: DataFrame, right: DataFrame, percent: int, also: str = "tru
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough, as (src, dst)."""
-    rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-    wanted = join_small(sets.select("row", "shingles"), rows, "row", "left_semi")
-    joined = pairs.join(wanted.toDF("a", "_x"), "a").join(wanted.toDF("b", "_y"), "b")
+    joined = pairs.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b")
     shared = F.size(F.array_intersect("_x", "_y"))
     return joined.filter(shared * (100 + percent) >= (F.size("_x") + F.size("_y")) * percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
 
@@ -150,31 +190,39 @@ def jaccard_groups(documents: DataFrame, percent: int = MIN_PERCENT, words: int
     without words have none and link with nothing.  Repeated rows stay.
     """
     scratch = Scratch(documents.sparkSession, "jaccard")
-    sets = scratch.keep(shingle_sets(documents, shingle_frequencies(documents, words), words))
-    first = F.slice("shingles", F.lit(1), prefix_length(F.col("n_shingles"), percent))
-    distinct = sets.filter("n_shingles > 0").groupBy("signature").agg(F.min(F.struct("row", F.col("n_shingles").alias("n"), first.alias("first"), "spread")).alias("s"), F.min("doc_id").alias("first_id"))
-    classes = scratch.keep(distinct.select("signature", "s.*", "first_id"))
-
-    prefixes = classes.select("row", "n", F.posexplode("first").alias("at", "shingle"))
-    shared = scratch.keep(prefixes.groupBy("shingle").agg(F.min("row").alias("leader"), F.count(F.lit(1)).alias("rows")).filter("rows > 1").drop("rows"))
+    known = scratch.keep(document_prefixes(documents, shingle_frequencies(documents, words), percent, words))
+    first = F.min(F.struct("row", "n", "spread", "first")).alias("s")
+    classes = scratch.keep(known.filter("n > 0").groupBy(*_SIGNATURE).agg(first, F.min("doc_id").alias("first_id")).select(*_SIGNATURE, "first_id", "s.*"))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
+        wanted = scratch.keep(join_small(classes.select("row", *_SIGNATURE), rows, "row", "left_semi"))
+        sets = scratch.keep(shingle_sets(documents, wanted, words))
+        links = scratch.keep(verified(pairs, sets, percent))
+        scratch.drop(sets)
+        return links
+
+    prefixes = classes.select("row", F.explode("first").alias("shingle"))
+    shared = scratch.keep(prefixes.groupBy("shingle").agg(F.min("row").alias("leader"), F.max("row").alias("last")).filter("leader < last").drop("last"))
     members = scratch.keep(join_small(classes.select("row", "n", "spread", F.posexplode("first").alias("at", "shingle")), shared, "shingle"))
 
     led = scratch.keep(candidates(members.filter("row = leader"), members.filter("row != leader"), percent))
-    links = scratch.keep(verified(led, sets, percent))
+    links = links_among(led)
     grouped = members.join(_groups(links), "row", "left").withColumn("part", F.coalesce("part", "row"))
-    apart = grouped.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high")
+    apart = grouped.groupBy("shingle").agg(F.min("part").alias("low"), F.max("part").alias("high")).filter("low < high").select("shingle")
     open_rows = scratch.keep(grouped.filter("row != leader").join(apart, "shingle", "left_semi"))
     rest = candidates(open_rows, open_rows, percent, "x.part != y.part and x.row < y.row")
     rest = scratch.keep(rest.join(led, ["a", "b"], "left_anti"))
-    links = scratch.keep(links.unionByName(verified(rest, sets, percent)))
-    for table in (shared, members, led, open_rows, rest):
+    if rest.take(1):
+        links = links.unionByName(links_among(rest))
+    for table in (shared, members, open_rows):
         scratch.drop(table)
 
-    whole = classes.join(_groups(links), "row", "left").select("signature", "first_id", F.coalesce("part", "row").alias("part"))
+    whole = classes.join(_groups(links), "row", "left").select(*_SIGNATURE, "first_id", F.coalesce("part", "row").alias("part"))
     smallest = whole.groupBy("part").agg(F.min("first_id").alias("component_id"))
-    found = whole.join(smallest, "part").select("signature", "component_id")
-    alone = F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-    return sets.select("doc_id", "n_shingles", "signature").join(found, "signature", "left").select("doc_id", "n_shingles", F.coalesce(alone, "component_id").alias("component_id"))
+    found = whole.join(smallest, "part").select(*_SIGNATURE, "component_id")
+    each = known.select("doc_id", F.col("n").alias("n_shingles"), *_SIGNATURE).join(found, _SIGNATURE, "left")
+    return each.select("doc_id", "n_shingles", F.when(F.col("n_shingles") == 0, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
 def _groups(links: DataFrame) -> DataFrame:
