@@ -94,8 +94,8 @@ def wallet_days(
     """One aggregate over all history at (sender, day) grain.
 
     Columns: address (NULL kept), day, day_first (earliest time that day),
-    n (rows inside the activity range), gas (their gas, NULL skipped),
-    first_time (the sender's earliest time over all history, a window over
+    n (rows inside the activity range), gas (their gas, NULL skipped), day_rows
+    and day_gas (all rows of the day and their gas), first_time (the sender's earliest time over all history, a window over
     the sender's wallet-days -- at most one row per day, so even the hottest
     sender is small here).
     """
@@ -105,6 +105,8 @@ def wallet_days(
         F.min(time_col).alias("day_first"),
         F.count(F.when(in_range, 1)).alias("n"),
         F.sum(F.when(in_range, F.col(gas_col))).alias("gas"),
+        F.count(F.lit(1)).alias("day_rows"),
+        F.sum(gas_col).alias("day_gas"),
     )
     w = Window.partitionBy("address")
     return wd.withColumn("first_time", F.min("day_first").over(w))
@@ -124,48 +126,35 @@ def wallet_day_activity(wallet_days_df: DataFrame, new_user_days: int = 7) -> Da
     )
 
 
-def daily_activity(activity: DataFrame, squared_counts: bool = True) -> DataFrame:
-    """Per day: transactions split by user type, active senders and gas.
-
-    With ``squared_counts`` a wallet-day with n transactions adds n squared,
-    the legacy definition, which weights each wallet-day count by the
-    wallet's raw transactions of that day.
-    """
-    weight = F.col("tx_count") * F.col("tx_count") if squared_counts else F.col("tx_count")
-    new = F.col("user_type") == "New User"
-    return activity.groupBy("day").agg(
-        F.sum(F.when(new, weight).otherwise(F.lit(0))).alias("new_user_transactions"),
-        F.sum(F.when(~new, weight).otherwise(F.lit(0))).alias("old_user_transactions"),
-        F.sum(weight).alias("daily_transactions"),
-        F.count(F.lit(1)).alias("daily_active_addresses"),
-        F.sum("gas_used").alias("daily_gas_used"),
-    )
-
-
 def daily_metrics(wallet_days_df: DataFrame, new_user_days: int = 7, squared_counts: bool = True) -> DataFrame:
     """Per day, from wallet-day rows: senders first seen that day (the NULL
-    sender included once) and the activity figures of ``daily_activity``.
+    sender included once), transactions split by user type, active senders
+    and gas.
+
+    With ``squared_counts`` a wallet-day with n rows in the activity range adds
+    n times all its rows of that day, the legacy definition, which joins each
+    wallet-day count to the wallet's raw transactions.  Gas is that of all rows
+    of the active wallet-days.
 
     Everything is one aggregation keyed by day, so the first-seen counts and
     the activity share a single scan and need no join."""
     is_first_day = F.col("day") == day_of("first_time")
     active = F.col("address").isNotNull() & (F.col("n") > 0)
     is_new = F.col("first_time") >= F.col("day") - F.expr(f"INTERVAL {int(new_user_days)} DAYS")
-    weight = F.col("n") * F.col("n") if squared_counts else F.col("n")
+    weight = F.col("n") * F.col("day_rows") if squared_counts else F.col("n")
     return wallet_days_df.groupBy("day").agg(
         F.count(F.when(is_first_day, 1)).alias("new_addresses"),
         F.sum(F.when(active & is_new, weight).otherwise(F.lit(0))).alias("new_user_transactions"),
         F.sum(F.when(active & ~is_new, weight).otherwise(F.lit(0))).alias("old_user_transactions"),
         F.sum(F.when(active, weight).otherwise(F.lit(0))).alias("daily_transactions"),
         F.count(F.when(active, 1)).alias("daily_active_addresses"),
-        F.sum(F.when(active, F.col("gas"))).alias("daily_gas_used"),
+        F.sum(F.when(active, F.col("day_gas"))).alias("daily_gas_used"),
     )
 
 
 def daily_transactions_by_user_type(wallet_days_df: DataFrame, new_user_days: int = 7, squared_counts: bool = True) -> DataFrame:
-    """Per day: new-user, old-user and total transactions of the active
-    wallet-days (squared per wallet-day by default, as in the daily table)."""
-    return daily_activity(wallet_day_activity(wallet_days_df, new_user_days), squared_counts).select(
+    """Per day with activity: new-user, old-user and total transactions, weighted as in ``daily_metrics``."""
+    return daily_metrics(wallet_days_df, new_user_days, squared_counts).filter("daily_active_addresses > 0").select(
         "day", "new_user_transactions", "old_user_transactions", "daily_transactions"
     )
 

@@ -1,4 +1,4 @@
--- Daily new addresses, user-age transaction counts (squared per wallet-day), activity, gas, retention and growth on base.
+-- Daily new addresses, user-age transaction counts (activity rows times all rows of the wallet-day), activity, gas, retention and growth on base.
 WITH tx AS (
   SELECT lower("from") AS sender, block_time, gas_used FROM evm_transactions
   WHERE blockchain = 'base' AND block_time <= TIMESTAMPTZ '2024-01-30 18:00:00+00'
@@ -7,17 +7,17 @@ WITH tx AS (
 ), new_by_day AS (
   SELECT date_trunc('day', first_time) AS day, count(*) AS new_addresses FROM firsts GROUP BY 1
 ), wallet_day AS (
-  SELECT date_trunc('day', t.block_time) AS day, t.sender, count(*) AS n, sum(t.gas_used) AS gas,
+  SELECT date_trunc('day', t.block_time) AS day, t.sender, sum(t.gas_used) AS gas, count(*) AS m,
+         count(*) FILTER (WHERE t.block_time >= TIMESTAMPTZ '2024-01-30 00:00:00+00' - INTERVAL 365 DAY AND t.block_time <= TIMESTAMPTZ '2024-01-30 00:00:00+00' - INTERVAL 1 DAY) AS n,
          min(f.first_time) AS first_time
   FROM tx t JOIN firsts f ON t.sender = f.sender
-  WHERE t.block_time >= TIMESTAMPTZ '2024-01-30 00:00:00+00' - INTERVAL 365 DAY
-    AND t.block_time <= TIMESTAMPTZ '2024-01-30 00:00:00+00' - INTERVAL 1 DAY
   GROUP BY 1, 2
+  HAVING n > 0
 ), daily AS (
   SELECT day,
-    sum(CASE WHEN first_time >= day - INTERVAL 7 DAY THEN n * n ELSE 0 END) AS new_tx,
-    sum(CASE WHEN first_time >= day - INTERVAL 7 DAY THEN 0 ELSE n * n END) AS old_tx,
-    sum(n * n) AS total_tx, count(*) AS active, sum(gas) AS gas
+    sum(CASE WHEN first_time >= day - INTERVAL 7 DAY THEN n * m ELSE 0 END) AS new_tx,
+    sum(CASE WHEN first_time >= day - INTERVAL 7 DAY THEN 0 ELSE n * m END) AS old_tx,
+    sum(n * m) AS total_tx, count(*) AS active, sum(gas) AS gas
   FROM wallet_day GROUP BY day
 ), joined AS (
   SELECT n.day, n.new_addresses, d.new_tx, d.old_tx, d.total_tx, d.active, d.gas

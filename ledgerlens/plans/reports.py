@@ -118,8 +118,7 @@ def daily_transactions_by_user_type(
     spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, chain: str = "base", new_user_days: int = 7
 ) -> DataFrame:
     """Per day of the last year up to yesterday's midnight: transactions of
-    new and old users and their total (squared per wallet-day, as in the daily
-    table)."""
+    new and old users and their total (weighted as in the daily table)."""
     prepare(spark)
     as_of = to_utc(as_of)
     today = utc_midnight(as_of)
@@ -159,8 +158,8 @@ def daily_user_metrics(
 
     new addresses (first-seen over all history), their 7-row mean, new-user
     and old-user transactions, active senders, gas, 7-row retention and daily
-    growth.  Defaults keep the legacy definition: transaction counts are
-    squared per wallet-day, the activity range ends at yesterday's midnight
+    growth.  Defaults keep the legacy definition: the count of each
+    wallet-day is multiplied by all of the wallet's rows that day, the activity range ends at yesterday's midnight
     instant, and only days with both new addresses and activity appear.
     ``true_counts``, ``full_last_day`` and ``fill_days`` switch each of those
     off.

@@ -9,7 +9,7 @@ from ledgerlens.plans import flows as fl
 from ledgerlens.plans import graph_jobs as gj
 from ledgerlens.plans import loading as ld
 from ledgerlens.plans import token_jobs as tj
-from ledgerlens.plans import plain_sql, reports
+from ledgerlens.plans import plain_sql, reports, valuation
 
 JOBS = {
     "active_address_count": reports.active_address_count,
@@ -79,6 +79,7 @@ JOBS = {
     "token_flow_fixpoint_taint": gj.token_flow_fixpoint_taint,
     "quarantine_invalid_rows": ld.quarantine_invalid_rows,
     "load_chain_sources": ld.load_chain_sources,
+    "erc20_transfer_usd_values": valuation.erc20_transfer_usd_values,
     "moving_average": bl.moving_average,
     "lagged_ratio": bl.lagged_ratio,
     "growth_rate": bl.growth_rate,

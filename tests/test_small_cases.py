@@ -97,6 +97,17 @@ def test_new_addresses_and_daily_metrics_g2(spark):
     assert {r["day"]: r["new_addresses"] for r in filled}[datetime(2024, 1, 25)] == 0
 
 
+def test_all_rows_of_an_active_wallet_day_count(spark):
+    """Of yesterday only midnight is activity, but the wallet's later rows that day weigh it and add their gas."""
+    rows = [tx(addr("a"), t("01-29")), tx(addr("a"), t("01-29", "12:00"), gas=50), tx(addr("b"), t("01-29", "13:00"))]
+    d = write(spark, {"evm_transactions": rows})
+    figures = ["new_addresses", "new_user_transactions", "daily_transactions", "daily_active_addresses", "daily_gas_used"]
+    assert [tuple(r) for r in reports.daily_user_metrics(spark, d).select(figures).collect()] == [(2, 2, 2, 1, 150)]
+    assert [tuple(r) for r in reports.daily_user_metrics_true_counts(spark, d).select(figures).collect()] == [(2, 1, 1, 1, 150)]
+    assert [tuple(r) for r in reports.daily_user_metrics_full_last_day(spark, d).select(figures).collect()] == [(2, 5, 5, 2, 250)]
+    assert reports.daily_transactions_by_user_type(spark, d).first()["daily_transactions"] == 2
+
+
 def test_windows_g3(spark):
     rows = []
     for k in range(1, 9):
