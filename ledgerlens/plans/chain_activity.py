@@ -14,12 +14,13 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import strip_leading_zeros, wei_greater_than
 from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc, ts
 from ledgerlens.operators.joins import join_small
+from ledgerlens.operators.series import with_previous_number
 from ledgerlens.session import prepare
 from ledgerlens.sources.tables import load
 
@@ -297,3 +298,55 @@ def solana_daily_signers(spark: SparkSession, data_dir: str, as_of: datetime = D
     return out.select(
         "day", "active_signers", F.coalesce("new_signers", F.lit(0).cast("bigint")).alias("new_signers"), "transactions"
     )
+
+
+def rolling_active_addresses(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Exact distinct senders over the 7 and the 30 days that end with each day, per chain.
+
+    A sender that acts on day d is active until its next active day, or for as
+    long as the window.  So each of its days adds one sender on that day and
+    takes one away when that time is over, and the running sum of these changes
+    is the count: no window is ever counted anew.
+    """
+    prepare(spark)
+    as_of = to_utc(as_of)
+    senders = _txs(spark, data_dir, as_of, ["from", "block_time"], dedupe=False).filter(F.col("from").isNotNull())
+    days = senders.select("blockchain", F.col("from").alias("sender"), F.to_date("block_time").alias("day")).distinct()
+    days = days.withColumn("next", F.lead("day").over(Window.partitionBy("blockchain", "sender").orderBy("day")))
+
+    def changes(window: int) -> list[Column]:
+        over = F.least(F.col("next"), F.date_add("day", window))  # least skips the NULL after a sender's last day
+        one = lambda day, sign: F.struct(day.alias("day"), *(F.lit(sign if w == window else 0).alias(f"_{w}") for w in (7, 30)))
+        return [one(F.col("day"), 1), one(over, -1)]
+
+    changed = days.select("blockchain", F.explode(F.array(*changes(7), *changes(30))).alias("_c")).select("blockchain", "_c.*")
+    daily = changed.groupBy("blockchain", "day").agg(F.sum("_7").alias("_7"), F.sum("_30").alias("_30"))
+    last = F.to_date(ts(as_of))
+    calendar = days.groupBy("blockchain").agg(F.min("day").alias("first")).select("blockchain", F.explode(F.sequence("first", last)).alias("day"))
+    upto = Window.partitionBy("blockchain").orderBy("day")
+    full = calendar.join(daily, ["blockchain", "day"], "left")
+    return full.select("blockchain", F.col("day").cast("timestamp").alias("day"), *(F.sum(F.coalesce(f"_{w}", F.lit(0))).over(upto).alias(f"active_{w}d") for w in (7, 30)))
+
+
+def block_production_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Blocks per chain and day: how many, how many numbers are missing, seconds and gas per block.
+
+    A block's time is its earliest transaction's.  Missing numbers count on the
+    day of the block after them, so over all days blocks and missing numbers add
+    up to the range of numbers.
+    """
+    prepare(spark)
+    txs = _txs(spark, data_dir, to_utc(as_of), ["hash", "block_number", "block_time", "gas_used"])
+    blocks = txs.groupBy("blockchain", "block_number").agg(F.min("block_time").alias("time"), F.sum("gas_used").alias("gas"), F.count(F.lit(1)).alias("rows"))
+    blocks = with_previous_number(blocks, ["blockchain"], "block_number").withColumn("day", day_of("time"))
+    block = F.struct("block_number", F.unix_micros("time").alias("at"))
+    daily = blocks.groupBy("blockchain", "day").agg(
+        F.min(block).alias("first"), F.max(block).alias("last"), F.count(F.lit(1)).alias("blocks"),
+        F.sum(F.coalesce(F.col("block_number") - F.col("previous") - 1, F.lit(0))).alias("skipped_blocks"),
+        F.sum("rows").alias("transactions"), F.avg("gas").alias("avg_block_gas"), F.max("gas").alias("max_block_gas"),
+    )
+    between = F.nullif(F.col("last.block_number") - F.col("first.block_number"), F.lit(0))
+    return daily.select(
+        "blockchain", "day", F.col("first.block_number").alias("first_block"), F.col("last.block_number").alias("last_block"), "blocks", "skipped_blocks",
+        "transactions", ((F.col("last.at") - F.col("first.at")) / 1e6 / between).alias("seconds_per_block"), "avg_block_gas", "max_block_gas",
+    )

@@ -14,9 +14,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.functions.columns import ZERO_ADDRESS
 from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc
+from ledgerlens.operators.graph import connected_components
 from ledgerlens.operators.joins import join_small
-from ledgerlens.session import prepare
+from ledgerlens.session import materialize, prepare
 from ledgerlens.sources.tables import TABLES, drop_copies, load
 
 TRANSFER_COLUMNS = [f.name for f in TABLES["evm_token_transfers"].schema.fields]
@@ -224,3 +226,65 @@ def sample_token_transfers(
     chosen = F.pmod(h, F.lit(1_000_000)) < F.lit(int(round(rate * 1_000_000)))
     tt = load(spark, data_dir, "evm_token_transfers", to_utc(as_of) if as_of else None, dedupe=True, where=chosen)
     return tt.withColumn("day", day_of("block_time"))
+
+
+def dex_swap_activity_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF, category: str = "dex") -> DataFrame:
+    """Trades, traders and dollar volume per chain, day and labelled decentralised exchange.
+
+    A trade is a transaction sent to an exchange.  The legs of a swap carry the
+    same value, so its volume is that of its largest transfer.
+    """
+    prepare(spark)
+    columns = ["blockchain", "tx_hash", "evt_index", "block_time", "tx_from", "tx_to", "amount_usd", "ingested_at"]
+    exchanges = labelled_addresses(load(spark, data_dir, "address_labels", None, ["address", "category"]), [category])
+    sent = join_small(load(spark, data_dir, "evm_token_transfers", to_utc(as_of), columns), exchanges.withColumnRenamed("address", "tx_to"), "tx_to", "left_semi")
+    trades = drop_copies(sent, TABLES["evm_token_transfers"]).groupBy("blockchain", "tx_hash", F.col("tx_to").alias("dex_address")).agg(
+        F.min("block_time").alias("time"), F.min("tx_from").alias("trader"), F.max("amount_usd").alias("usd")
+    )
+    return trades.groupBy("blockchain", day_of("time").alias("day"), "dex_address").agg(
+        F.count(F.lit(1)).alias("trades"), F.count_distinct("trader").alias("traders"),
+        F.count(F.when(F.col("usd").isNull(), 1)).alias("unpriced_trades"), F.coalesce(F.sum("usd"), F.lit(0.0)).alias("volume_usd"),
+    )
+
+
+#: Label categories of addresses that many unrelated wallets deal with.
+HUB_CATEGORIES = ("cex", "bridge", "dex", "mev_bot", "token")
+
+
+def deposit_addresses(transfers: DataFrame, hubs: DataFrame, exchanges: DataFrame, min_share: float = 0.8) -> DataFrame:
+    """address and exchange: addresses that pass on to an exchange, on the same
+    day, at least ``min_share`` of all the dollars they ever received.
+
+    What counts for a day is the smaller of the dollars received and the dollars
+    sent to the exchange.  Only addresses that ever sent to an exchange are
+    summed up.
+    """
+    day = F.to_date("block_time").alias("day")
+    paid = join_small(transfers.select(F.col("from").alias("address"), F.col("to").alias("exchange"), day, "amount_usd"), exchanges.toDF("exchange"), "exchange", "left_semi")
+    sent = join_small(paid, hubs, "address", "left_anti").groupBy("address", "exchange", "day").agg(F.sum("amount_usd").alias("sent"))
+    received = transfers.select(F.col("to").alias("address"), day, "amount_usd")
+    received = join_small(received, sent.select("address").distinct(), "address", "left_semi").groupBy("address", "day").agg(F.sum("amount_usd").alias("received"))
+    passed = sent.join(received, ["address", "day"]).groupBy("address", "exchange").agg(F.sum(F.least("sent", "received")).alias("passed"))
+    total = received.groupBy("address").agg(F.sum("received").alias("received"))
+    return passed.join(total, "address").filter(F.col("passed") >= F.col("received") * min_share).select("address", "exchange")
+
+
+def exchange_customer_clusters(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Exchange deposit addresses and the wallets that pay into them, grouped as one customer.
+
+    One row per address: the exchanges it is a deposit address of (none for a
+    wallet that only pays into one), the smallest address of its group and the
+    group's size.  Labelled hubs and the zero address join no group.
+    """
+    prepare(spark)
+    columns = ["blockchain", "tx_hash", "evt_index", "block_time", "from", "to", "amount_usd"]
+    transfers = materialize(_transfers(spark, data_dir, to_utc(as_of), columns, (F.col("amount_usd") > 0) & (F.col("from") != F.col("to"))))
+    labels = load(spark, data_dir, "address_labels", None, ["address", "category"])
+    hubs = labelled_addresses(labels, HUB_CATEGORIES).unionByName(spark.range(1).select(F.lit(ZERO_ADDRESS).alias("address")))
+    deposits = materialize(deposit_addresses(transfers, hubs, labelled_addresses(labels, ["cex"])))
+    paying = join_small(transfers.select(F.col("from").alias("src"), F.col("to").alias("dst")), deposits.select(F.col("address").alias("dst")).distinct(), "dst", "left_semi")
+    groups = connected_components(join_small(paying, hubs.toDF("src"), "src", "left_anti").distinct())
+    exchanges = deposits.groupBy("address").agg(F.sort_array(F.collect_set("exchange")).alias("exchanges"))
+    members = groups.toDF("address", "cluster_id").join(exchanges, "address", "full").withColumn("cluster_id", F.coalesce("cluster_id", "address"))
+    sizes = members.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return members.join(sizes, "cluster_id").select("address", F.coalesce("exchanges", F.array().cast("array<string>")).alias("exchanges"), "cluster_id", "cluster_size")

@@ -9,7 +9,7 @@ from ledgerlens.plans import flows as fl
 from ledgerlens.plans import graph_jobs as gj
 from ledgerlens.plans import loading as ld
 from ledgerlens.plans import token_jobs as tj
-from ledgerlens.plans import plain_sql, reports, valuation
+from ledgerlens.plans import plain_sql, reports, token_risk, valuation
 
 JOBS = {
     "active_address_count": reports.active_address_count,
@@ -80,6 +80,11 @@ JOBS = {
     "quarantine_invalid_rows": ld.quarantine_invalid_rows,
     "load_chain_sources": ld.load_chain_sources,
     "erc20_transfer_usd_values": valuation.erc20_transfer_usd_values,
+    "rolling_active_addresses": ca.rolling_active_addresses,
+    "block_production_daily": ca.block_production_daily,
+    "dex_swap_activity_daily": fl.dex_swap_activity_daily,
+    "token_insider_holdings": token_risk.token_insider_holdings,
+    "token_holder_concentration_daily": token_risk.token_holder_concentration_daily,
     "moving_average": bl.moving_average,
     "lagged_ratio": bl.lagged_ratio,
     "growth_rate": bl.growth_rate,
