@@ -35,9 +35,7 @@ def _txs(spark, data_dir, as_of, columns, dedupe=True, chain=None, since=None):
     where = F.lit(True)
     if chain is not None:
         where = where & (F.col("blockchain") == chain)
-    if since is not None:
-        where = where & (F.col("block_time") >= ts(since))
-    return load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe, where=where)
+    return load(spark, data_dir, "evm_transactions", as_of, cols, dedupe=dedupe, where=where, since=since)
 
 
 def multichain_daily_activity(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:

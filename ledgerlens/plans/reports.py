@@ -55,7 +55,7 @@ def active_addresses(
     prepare(spark)
     as_of = to_utc(as_of)
     since = to_utc(since) if since is not None else as_of - timedelta(hours=hours)
-    transfers = load(spark, data_dir, "native_transfers", as_of, ["from", "to", "tx_block_time", "value"])
+    transfers = load(spark, data_dir, "native_transfers", as_of, ["from", "to", "tx_block_time", "value"], since=since)
     return act.active_addresses(transfers, since, as_of, min_value)
 
 
@@ -222,7 +222,7 @@ def monthly_new_addresses(
 
 def _gas_fees(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
     # gas_fees rows carry no copy key, so copies are whole-row equal.
-    return load(spark, data_dir, "gas_fees", as_of, dedupe=True)
+    return load(spark, data_dir, "gas_fees", as_of, dedupe=True, since=as_of - max(p.length for p in GAS_PERIODS))
 
 
 def gas_by_period(
@@ -267,8 +267,7 @@ def fees_by_period(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT
     prepare(spark)
     as_of = to_utc(as_of)
     widest = max(p.length for p in BOUNDED_PERIODS)
-    txs = load(spark, data_dir, "solana_transactions", as_of, ["block_time", "fee"], dedupe=True,
-               where=F.col("block_time") >= ts(as_of - widest))
+    txs = load(spark, data_dir, "solana_transactions", as_of, ["block_time", "fee"], dedupe=True, since=as_of - widest)
     totals = period_totals(txs, F.col("fee").cast("decimal(38,0)"), as_of, BOUNDED_PERIODS)
     # whole hundredths of a SOL first: dividing would round to a few places itself
     sol = F.round(F.col("total"), -7).cast("double") / F.lit(1e9)

@@ -165,6 +165,10 @@ class SchemaError(ValueError):
 CATALOG_PREFIX = "catalog:"
 
 
+#: Partition column of stored tables that are split by date: the UTC day of the time column.
+DAY_COLUMN = "utc_day"
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
@@ -247,11 +251,14 @@ def load(
     dedupe: bool = False,
     normalise: bool = True,
     where: Column | None = None,
+    since: datetime | None = None,
 ) -> DataFrame:
     """Load one chain table for a job.
 
     ``columns``: the columns the job reads (all declared columns when None).
-    ``as_of``: rows whose time column is later are dropped.
+    ``as_of``: rows whose time column is later are dropped, and with ``since``
+    those that are earlier than that.  Of a stored table split by date only the
+    days between the two are read.
     ``where``: a filter applied before copies are removed.  Copies of a record
     agree on every column except the arrival time, so any filter that does not
     read the arrival column gives the same result before or after; applied
@@ -270,15 +277,17 @@ def load(
             need = [f.name for f in spec.schema.fields]
     else:
         need = cols
-    if spec.time_col and as_of is not None and spec.time_col not in need:
+    if spec.time_col and (as_of is not None or since is not None) and spec.time_col not in need:
         need = need + [spec.time_col]
     if spec.name == "address_labels" and "address" in need and "blockchain" not in need:
         need = need + ["blockchain"]
     df = text_addresses(read_source(spark, data_dir, name), spec)
     check_columns(df, spec, need)
+    if DAY_COLUMN in df.columns:
+        df = df.filter(_between(F.col(DAY_COLUMN), since and F.lit(to_utc(since).date()), as_of and F.lit(to_utc(as_of).date())))
     df = df.select([normalised(spec, c, F.col(f"`{c}`")).alias(c) for c in need])
-    if spec.time_col and as_of is not None:
-        df = df.filter(F.col(spec.time_col) <= ts(to_utc(as_of)))
+    if spec.time_col:
+        df = df.filter(_between(F.col(spec.time_col), since and ts(since), as_of and ts(to_utc(as_of))))
     if where is not None:
         df = df.filter(where)
     if dedupe:
@@ -286,6 +295,12 @@ def load(
     return df.select([F.col(f"`{c}`") for c in cols])
 
 
+def _between(value: Column, low: Column | None, high: Column | None) -> Column:
+    """``low <= value <= high``, where a missing bound doesn't count."""
+    kept = F.lit(True) if high is None else value <= high
+    return kept if low is None else kept & (value >= low)
+
+
 def drop_copies(df: DataFrame, spec: TableSpec) -> DataFrame:
     """One row per record.
 
