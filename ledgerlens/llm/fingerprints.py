@@ -8,32 +8,38 @@ of its other cells frees the next, until the table is empty and every differing
 paragraph is known.  If the table was too small to empty, both versions are
 sketched again in a larger one.
 
-Everything here is an expression over one row, evaluated by Spark itself.
+The tables of many texts are one DataFrame with a row per cell, so adding,
+subtracting and peeling are sums and exclusive ors that Spark compiles.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.llm.tables import Scratch
 from ledgerlens.operators.joins import join_small
 
 #: Cells of the smallest fingerprint, in three equal parts of which each digest has one cell; larger ones double it.
-CELLS = 36
+CELLS = 96
 
-#: Cells by digest that a fingerprint has at least, so that it tells two versions apart that share nothing.
-CELLS_PER_DIGEST = 2.5
+#: Cells by digest of the larger version, so that most tables tell two versions apart that share nothing.
+CELLS_PER_DIGEST = 3.5
 
-#: Cells of a retry by digests in both versions, one size after the other.
-RETRIES = (2.0, 4.0)
+#: Passes over all tables, and then over those that still hold digests.
+PASSES, MORE_PASSES = 15, 18
 
-#: Passes over the table before it counts as too small.
-PASSES = 24
+#: Times that a table which doesn't empty is made four times as large before the digests themselves are compared.
+RETRIES = 3
 
-#: Mask of an entry's position in a table.
-_POSITION = (1 << 24) - 1
+#: Cell of a digest in one third of a table.
+PLACE = "cast(pmod(xxhash64(key, third), width) + width * third as int)"
+
+#: Columns that name a table: a row of the input, and which of its texts or comparisons.
+TABLE = ["row", "kind"]
 
 #: Documents that are put next to each other in one sort.
 NEIGHBOURS = 1024
@@ -79,115 +85,104 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), then)[0]
 
 
-def _entry(at: Column, n: Column, key: Column, check: Column) -> Column:
-    """What a place of the table holds, or what is added there."""
-    return F.struct(at.cast("int").alias("at"), n.cast("int").alias("n"), key.cast("long").alias("key"), check.cast("long").alias("check"))
+def table_width(*versions: str) -> Column:
+    """A third of the cells that a table of these digests has; it follows the largest version."""
+    return _width_of(F.greatest(F.lit(0), *(F.size(v) for v in versions)))
 
 
-def _entries(digests: Column, size: Column, sign: int) -> Column:
-    """Three entries for each of the ``digests`` (structs of n and key), one in each third of the table."""
-    width = (size / 3).cast("int")
+def _width_of(digests: Column) -> Column:
+    return (F.pow(F.lit(2.0), F.ceil(F.log2(F.greatest(digests * CELLS_PER_DIGEST / CELLS, F.lit(1.0))))) * (CELLS / 3)).cast("int")
 
-    def three(d: Column) -> Column:
-        places = (F.pmod(d["key"].bitwiseXOR(F.shiftright(d["key"], 21 * p)), width) + width * p for p in range(3))
-        return F.array(*(_entry(at, d["n"] * sign, d["key"], F.xxhash64(d["key"])) for at in places))
 
-    return F.flatten(F.transform(digests, three))
+def signed_digests(pairs: DataFrame) -> DataFrame:
+    """A row for each digest of both versions: those of ``old`` count 1 and those of ``new`` -1."""
+    sign = lambda digests, n: F.transform(digests, lambda key: F.struct(F.lit(n).cast("long").alias("n"), key.alias("key")))
+    return pairs.select(*TABLE, "width", F.explode(F.concat(sign("old", 1), sign("new", -1))).alias("d")).select(*TABLE, "width", "d.*")
 
 
-def _add(cells: Column, entries: Column) -> Column:
-    """The table with the entries added.
+def cells(digests: DataFrame) -> DataFrame:
+    """The tables of signed digests, added up cell by cell.
 
-    Numbers made of place and position are sorted, which puts each cell before
-    its entries; one pass finds where each place begins and another sums it.
+    ``digests`` has row and kind (which table), width (a third of its cells),
+    key (the digest) and n (1, or -1 to subtract it).  A table's row is cell, n
+    (count), key and check (exclusive or of the digests and of their check
+    values); empty cells are left out.
     """
+    thirds = digests.select(*TABLE, "width", "n", "key", F.explode(F.array(*map(F.lit, range(3)))).alias("third"))
+    placed = thirds.select(*TABLE, "width", F.expr(PLACE).alias("cell"), F.lit(0).cast("long").alias("found"), "n", "key", F.xxhash64("key").alias("check"))
+    return _added(placed)
 
-    def joined(a: Column, b: Column) -> Column:
-        return _entry(a["at"], a["n"] + b["n"], a["key"].bitwiseXOR(b["key"]), a["check"].bitwiseXOR(b["check"]))
-
-    def sums(t: Column) -> Column:
-        row = lambda code: t["rows"][code.bitwiseAND(_POSITION).cast("int")]
-        begins = F.filter(F.transform(t["order"], lambda c, i: F.when(c.bitwiseAND(_POSITION) < t["cells"], i)), lambda i: i.isNotNull())
-        ends = F.concat(F.slice(begins, F.lit(2), F.size(begins)), F.array(F.size(t["order"])))
-        return F.zip_with(begins, ends, lambda a, b: F.when(b - a == 1, row(t["order"][a])).otherwise(F.aggregate(F.slice(t["order"], a + 2, b - a - 1), row(t["order"][a]), lambda x, c: joined(x, row(c)))))
-
-    def ordered(rows: Column) -> Column:
-        codes = F.transform(rows, lambda r, i: r["at"].cast("long") * (_POSITION + 1) + i)
-        return F.struct(rows.alias("rows"), F.sort_array(codes).alias("order"), F.size(cells).alias("cells"))
-
-    return _with(_with(F.concat(cells, entries), ordered), sums)
-
-
-def sketch(digests: Column, size: Column) -> Column:
-    """The table: for each cell the count, the digests' exclusive or, and that of their check values."""
-    empty = F.transform(F.sequence(F.lit(0), size - 1), lambda i: _entry(i, F.lit(0), F.lit(0), F.lit(0)))
-    return _add(empty, _entries(F.transform(digests, lambda d: F.struct(F.lit(1).alias("n"), d.alias("key"))), size, 1))
-
-
-def fingerprint_size(digests: Column) -> Column:
-    """Cells of the fingerprint of a text with these digests."""
-    doublings = F.ceil(F.log2(F.greatest(F.size(digests) * CELLS_PER_DIGEST / CELLS, F.lit(1.0))))
-    return (F.pow(F.lit(2.0), doublings) * CELLS).cast("int")
-
-
-def subtract(a: Column, b: Column) -> Column:
-    """Cell by cell difference of two tables of one size."""
-    return F.zip_with(a, b, lambda x, y: _entry(x["at"], x["n"] - y["n"], x["key"].bitwiseXOR(y["key"]), x["check"].bitwiseXOR(y["check"])))
-
-
-def peel(cells: Column, size: Column) -> Column:
-    """The differing digests with their side (1 or -1), or null if the table does not empty."""
-
-    def side(table: Column, n: int) -> Column:
-        alone = F.filter(table, lambda c: F.when(c["n"] == n, F.xxhash64(c["key"]) == c["check"]).otherwise(False))
-        keys = F.array_distinct(F.transform(alone, lambda c: c["key"]))  # plain numbers: distinct structs are found by comparing all pairs
-        return F.transform(keys, lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
-
-    def state(table: Column, found: Column) -> Column:
-        held = F.filter(table, lambda c: (c["n"] != 0) | (c["key"] != 0))  # the digests left have all their cells here
-        return F.struct(held.alias("cells"), found.alias("found"))
 
-    def again(now: Column, _: Column) -> Column:
-        single = F.concat(side(now["cells"], 1), side(now["cells"], -1))
-        return _with(single, lambda s: F.when(F.size(s) == 0, now).otherwise(state(_add(now["cells"], _entries(s, size, -1)), F.concat(now["found"], s))))
+def _added(entries: DataFrame) -> DataFrame:
+    sums = (F.sum("n").alias("n"), F.bit_xor("key").alias("key"), F.bit_xor("check").alias("check"))
+    return entries.groupBy(*TABLE, "width", "cell", "found").agg(*sums).filter("n != 0 or key != 0")
 
-    emptied = lambda now: F.when(F.size(now["cells"]) == 0, now["found"])
-    return F.aggregate(F.sequence(F.lit(1), F.lit(PASSES)), state(cells, F.array().cast("array<struct<n: int, key: long>>")), again, emptied)
 
+def peeled(table: DataFrame, passes: int = PASSES) -> DataFrame:
+    """The tables after taking out every digest that a cell gives away.
 
-def likeness(a: Column, b: Column, differing: Column) -> Column:
-    """Share of both versions' digests that are common, 1 for two empty texts."""
-    both = F.size(a) + F.size(b)
-    return F.when(both == 0, F.lit(1.0)).otherwise((both - F.size(differing)) / both)
-
-
-def as_text(cells: Column) -> Column:
-    """A table in hexadecimal: count, digests and check of each cell."""
-    return F.array_join(F.transform(cells, lambda c: F.concat(F.hex(c["n"]), F.lit(":"), F.hex(c["key"]), F.lit(":"), F.hex(c["check"]))), " ")
-
-
-def fitted(digests: Column, own: Column, other: Column) -> Column:
-    """The table ``own`` of the digests, sketched anew if ``other`` is larger."""
-    return F.when(F.size(own) >= F.size(other), own).otherwise(sketch(digests, F.size(other)))
-
-
-def differences(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
-    """The digests in which two versions (arrays of digests) differ, each with its side.
-
-    The tables at hand, both of one size, are subtracted first; if that does
-    not empty, both versions are sketched anew in larger ones.  Should the last
-    size fail too, the digests themselves are compared.
+    A recovered digest is a row with cell -1, the digest as found and its side
+    as n; cells that stay show that a table was too small.  A digest has one cell
+    in each third, so a pass over one third takes out none twice.
     """
-
-    def side(x: Column, y: Column, n: int) -> Column:
-        return F.transform(F.array_except(x, y), lambda k: F.struct(F.lit(n).alias("n"), k.alias("key")))
-
-    def larger(found: Column, share: Column) -> Column:
-        size = (F.ceil((F.size(a) + F.size(b)) * share / 3) * 3 + 9).cast("int")
-        return F.when(found.isNotNull(), found).otherwise(_with(size, lambda z: peel(subtract(sketch(a, z), sketch(b, z)), z)))
-
-    found = F.aggregate(F.array(*map(F.lit, RETRIES)), peel(subtract(sketch_a, sketch_b), F.size(sketch_a)), larger)
-    return F.coalesce(found, F.concat(side(a, b, 1), side(b, a, -1)))
+    for turn in range(passes):
+        third = turn % 3
+        single = F.expr(f"cell div width = {third} and cell >= 0 and abs(n) = 1") & (F.xxhash64("key") == F.col("check"))
+        entry = lambda cell, found, n, key, check: F.struct(cell.cast("int").alias("cell"), found.alias("found"), n.alias("n"), key.alias("key"), check.alias("check"))
+        nothing = F.lit(0).cast("long")
+        others = [entry(F.expr(PLACE.replace("third", str(t))), nothing, -F.col("n"), F.col("key"), F.col("check")) for t in range(3) if t != third]
+        taken = F.array(entry(F.lit(-1), F.col("key"), F.col("n"), nothing, nothing), *others)
+        kept = F.array(entry(F.col("cell"), F.col("found"), F.col("n"), F.col("key"), F.col("check")))
+        table = _added(table.select(*TABLE, "width", F.explode(F.when(single, taken).otherwise(kept)).alias("e")).select(*TABLE, "width", "e.*"))
+    return table
+
+
+def _counted(table: DataFrame) -> DataFrame:
+    """Per table: differ, the digests recovered, and rest, the cells that stay."""
+    rest = F.collect_list(F.when(F.col("cell") >= 0, F.struct("cell", "found", "n", "key", "check"))).alias("rest")
+    return table.groupBy(*TABLE, "width").agg(F.count(F.when(F.col("cell") < 0, 1)).alias("differ"), rest)
+
+
+def count_differences(pairs: DataFrame, scratch: Scratch) -> DataFrame:
+    """row, kind and differ, the number of digests that only one of two versions has.
+
+    ``pairs`` has row, kind, old and new (arrays of distinct digests) and width,
+    and is partitioned by row, so that no pass moves anything.
+    Tables that do not empty are made anew at four times the size, again and again;
+    should the last size fail too, the digests themselves are compared.  Pairs
+    without a difference are left out.
+    """
+    counted = scratch.keep(_counted(peeled(cells(signed_digests(pairs)))))
+    done = [counted.filter("size(rest) = 0").select(*TABLE, "differ")]
+    for _ in range(RETRIES):
+        left = counted.filter("size(rest) > 0")
+        more = left.repartition("row").select(*TABLE, "width", F.explode("rest").alias("e")).select(*TABLE, "width", "e.*")
+        again = scratch.keep(_counted(peeled(more, MORE_PASSES)).withColumnRenamed("differ", "later"))
+        emptied = left.drop("rest").join(again.filter("size(rest) = 0").drop("rest", "width"), TABLE)
+        done.append(emptied.select(*TABLE, (F.col("differ") + F.col("later")).alias("differ")))
+        failed = again.filter("size(rest) > 0").select(*TABLE)
+        if not failed.take(1):
+            return reduce(DataFrame.unionByName, done)
+        pairs = scratch.keep(pairs.join(failed, TABLE, "left_semi").withColumn("width", F.col("width") * 4)).repartition("row")
+        counted = scratch.keep(_counted(peeled(cells(signed_digests(pairs)))))
+        done.append(counted.filter("size(rest) = 0").select(*TABLE, "differ"))
+    compared = F.size(F.array_except("old", "new")) + F.size(F.array_except("new", "old"))
+    done.append(pairs.join(counted.filter("size(rest) > 0"), TABLE, "left_semi").select(*TABLE, compared.cast("long").alias("differ")))
+    return reduce(DataFrame.unionByName, done)
+
+
+def fingerprint_texts(versions: DataFrame) -> DataFrame:
+    """row and one text per kind: the number of its table's cells and, for each
+    cell in use, its place, count, digests and check in hexadecimal.
+
+    ``versions`` has row and the arrays of digests ``a`` and ``b``.
+    """
+    one = lambda kind, digests: F.struct(F.lit(kind).alias("kind"), table_width(digests).alias("width"), F.col(digests).alias("keys"))
+    each = versions.select("row", "a", "b").repartition("row").select("row", F.explode(F.array(one(0, "a"), one(1, "b"))).alias("v")).select("row", "v.*")
+    table = cells(each.select(*TABLE, "width", F.lit(1).cast("long").alias("n"), F.explode("keys").alias("key")))
+    cell = F.concat_ws(":", F.lpad(F.hex("cell"), 6, "0"), F.hex("n"), F.hex("key"), F.hex("check"))
+    text = lambda kind: F.array_join(F.sort_array(F.collect_list(F.when(F.col("kind") == kind, cell))), " ")
+    return table.groupBy("row").agg(text(0).alias("_a"), text(1).alias("_b"))
 
 
 def with_next_text(documents: DataFrame) -> DataFrame:
@@ -221,15 +216,24 @@ def compare_versions(versions: DataFrame) -> DataFrame:
     Also returns the number of differing paragraphs of either comparison.  Texts
     without paragraphs have an empty table and are alike; repeated rows stay.
     """
-    d = versions.select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *(paragraphs(F.col(c)).alias(p) for c, p in (("text", "_a"), ("edited", "_b"), ("next_text", "_c"))))
-    d = d.select("*", *(sketch(F.col(p), fingerprint_size(F.col(p))).alias(f"{p}s") for p in ("_a", "_b", "_c")))
-    pairs = (("_a", "_b"), ("_b", "_a"), ("_a", "_c"), ("_c", "_a"))
-    d = d.select("*", *(fitted(F.col(p), F.col(f"{p}s"), F.col(f"{q}s")).alias(f"{p}{q}") for p, q in pairs))
-    compared = ((p, differences(F.col("_a"), F.col(p), F.col(f"_a{p}"), F.col(f"{p}_a"))) for p in ("_b", "_c"))
-    d = d.select("*", *(found.alias(f"{p}_differ") for p, found in compared))
-    return d.select(
-        "doc_id", "n_chars", "edited_sha256",
-        as_text(F.col("_as")).alias("fingerprint"), as_text(F.col("_bs")).alias("edited_fingerprint"),
-        likeness(F.col("_a"), F.col("_b"), F.col("_b_differ")).alias("near_edited"), likeness(F.col("_a"), F.col("_c"), F.col("_c_differ")).alias("near_next"),
-        F.size("_b_differ").alias("n_edited"), F.size("_c_differ").alias("n_other"),
+    scratch = Scratch(versions.sparkSession, "fingerprints")
+    digests = (paragraphs(F.col(c)).alias(p) for c, p in (("text", "a"), ("edited", "b"), ("next_text", "c")))
+    known = scratch.keep(versions.select(F.monotonically_increasing_id().alias("row"), "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), *digests))
+    pair = lambda kind, new: F.struct(F.lit(kind).alias("kind"), F.col("a").alias("old"), F.col(new).alias("new"), table_width("a", new).alias("width"))
+    both = known.select("row", "a", "b", "c").repartition("row").select("row", F.explode(F.array(pair(0, "b"), pair(1, "c"))).alias("p")).select("row", "p.*")
+    differ = count_differences(both, scratch).groupBy("row").agg(
+        *(F.sum(F.when(F.col("kind") == kind, F.col("differ")).otherwise(0)).alias(f"_{kind}") for kind in range(2))
+    )
+    sizes = known.select("row", "doc_id", "n_chars", "edited_sha256", *(F.size(c).alias(c) for c in "abc"))
+    joined = sizes.join(differ, "row", "left").join(fingerprint_texts(known), "row", "left")
+
+    def likeness(new: str, found: Column) -> Column:
+        total = F.col("a") + F.col(new)
+        return F.when(total == 0, F.lit(1.0)).otherwise((total - found) / total)
+
+    text = lambda own, cells_in_use: F.concat_ws(" ", F.hex(_width_of(F.col(own)) * 3), cells_in_use)
+    n_edited, n_other = (F.coalesce(c, F.lit(0)).cast("long") for c in ("_0", "_1"))
+    return joined.select(
+        "doc_id", "n_chars", "edited_sha256", text("a", "_a").alias("fingerprint"), text("b", "_b").alias("edited_fingerprint"),
+        likeness("b", n_edited).alias("near_edited"), likeness("c", n_other).alias("near_next"), n_edited.alias("n_edited"), n_other.alias("n_other"),
     )

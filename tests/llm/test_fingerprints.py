@@ -5,6 +5,7 @@ import hashlib
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import fingerprints
+from ledgerlens.llm.tables import Scratch
 
 
 def test_versions_differ_by_their_paragraphs(corpus):
@@ -25,14 +26,18 @@ def test_versions_differ_by_their_paragraphs(corpus):
     assert rows[5].fingerprint == rows[6].fingerprint  # equal texts
 
 
-def test_small_tables_fail_and_are_retried(spark):
-    a, b = list(range(200)), list(range(100, 300))
-    df = spark.createDataFrame([(a, b), (a, a), ([], [1])], "a array<long>, b array<long>")
-    df = df.select("*", *(fingerprints.sketch(F.col(x), F.lit(fingerprints.CELLS)).alias(f"s{x}") for x in "ab"))
-    assert df.select(fingerprints.peel(fingerprints.subtract(F.col("sa"), F.col("sb")), F.lit(fingerprints.CELLS)).isNull()).collect()[0][0]
-    out = df.select(fingerprints.differences(*map(F.col, ("a", "b", "sa", "sb"))).alias("d")).collect()
-    assert sorted((k, n) for n, k in out[0].d) == [(k, 1) for k in range(100)] + [(k, -1) for k in range(200, 300)]
-    assert out[1].d == [] and [tuple(x) for x in out[2].d] == [(-1, 1)]
+def test_peeling_recovers_the_differing_digests(spark):
+    pairs = spark.createDataFrame([(0, 0, list(range(200)), list(range(100, 300)), 240), (1, 0, [1, 2], [1, 2], 12)], "row long, kind int, old array<long>, new array<long>, width int")
+    rows = fingerprints.peeled(fingerprints.cells(fingerprints.signed_digests(pairs.repartition("row"))), 24).collect()
+    assert sorted((r.row, r.cell, r.found, r.n) for r in rows) == [(0, -1, k, 1) for k in range(100)] + [(0, -1, k, -1) for k in range(200, 300)]
+
+
+def test_tables_that_are_too_small_are_retried(spark):
+    """The widths are far too small; the last pair stays so however often they double."""
+    rows = [(0, 0, list(range(50)), list(range(25, 75)), 12), (1, 0, [], [1], 12), (2, 0, list(range(3000)), [5000], 12), (3, 0, [7], [7], 12)]
+    pairs = spark.createDataFrame(rows, "row long, kind int, old array<long>, new array<long>, width int")
+    found = fingerprints.count_differences(pairs.repartition("row"), Scratch(spark, "fingerprints-test")).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 50), (1, 0, 1), (2, 0, 3001)]
 
 
 def test_neighbours_across_blocks(spark, no_documents):
@@ -59,5 +64,5 @@ def test_unchanged_halves_are_seen_in_any_script(spark):
 def test_fingerprints_grow_with_their_texts(spark):
     texts = ["One. Two.", " ".join(f"Sentence {i}." for i in range(500))]
     df = spark.createDataFrame([(i, t, t) for i, t in enumerate(texts)], "doc_id long, text string, next_text string")
-    sizes = {r.doc_id: len(r.fingerprint.split()) for r in fingerprints.compare_versions(fingerprints.edit_halves(df)).collect()}
+    sizes = {r.doc_id: int(r.fingerprint.split()[0], 16) for r in fingerprints.compare_versions(fingerprints.edit_halves(df)).collect()}
     assert sizes[0] == fingerprints.CELLS and sizes[1] >= 2 * 500
