@@ -23,13 +23,16 @@ from ledgerlens.plans import (
     incremental,
     learning,
     loading,
+    publishing,
     reports,
     token_jobs,
+    token_risk,
+    valuation,
 )
 from ledgerlens.session import build_session
 from ledgerlens.streaming import jobs as streams
 
-MODULES = [reports, chain_activity, token_jobs, flows, approximate, graph_jobs, loading, incremental, learning, streams]
+MODULES = [reports, chain_activity, token_jobs, token_risk, valuation, flows, publishing, approximate, graph_jobs, loading, incremental, learning, streams]
 
 
 def available_jobs() -> dict:
