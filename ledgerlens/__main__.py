@@ -30,9 +30,10 @@ from ledgerlens.plans import (
     valuation,
 )
 from ledgerlens.session import build_session
+from ledgerlens.streaming import bursts
 from ledgerlens.streaming import jobs as streams
 
-MODULES = [reports, chain_activity, token_jobs, token_risk, valuation, flows, publishing, approximate, graph_jobs, loading, incremental, learning, streams]
+MODULES = [reports, chain_activity, token_jobs, token_risk, valuation, flows, publishing, approximate, graph_jobs, loading, incremental, learning, streams, bursts]
 
 
 def available_jobs() -> dict:

@@ -61,6 +61,55 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def smallest_ancestors(arcs: DataFrame) -> DataFrame:
+    """For each vertex, the smallest vertex that leads to it, itself included.
+
+    Input: (graph, tail, head), where arcs of different graphs never meet.
+    Output: graph, vertex, label.  Each round a vertex hears the labels of the
+    vertices before it, and takes over the label of its own label, which leads
+    to it too; so long ways need few rounds.
+    """
+    vertices = arcs.select("graph", F.explode(F.array("tail", "head")).alias("vertex")).distinct()
+    labels = _cut(vertices.withColumn("label", F.col("vertex")))
+    while True:
+        heard = arcs.join(labels.withColumnRenamed("vertex", "tail"), ["graph", "tail"])
+        heard = heard.groupBy("graph", F.col("head").alias("vertex")).agg(F.min("label").alias("heard"))
+        further = labels.select("graph", F.col("vertex").alias("label"), F.col("label").alias("further"))
+        step = labels.join(heard, ["graph", "vertex"], "left").join(further, ["graph", "label"])
+        step = _cut(step.select("graph", "vertex", F.least("label", "heard", "further").alias("label"), F.col("label").alias("old")))
+        labels = step.drop("old")
+        if step.filter("label != old").isEmpty():
+            return labels
+
+
+def edges_on_cycles(edges: DataFrame) -> DataFrame:
+    """The distinct directed edges (src, dst) from whose end a way leads back to their start.
+
+    Two vertices on one cycle have the same smallest ancestor and the same
+    smallest descendant, so edges whose ends differ in these are dropped.  Where
+    both are the same vertex, it lies on a cycle with all that have it, and their
+    edges are settled.  The rest, free of edges that start nowhere or end
+    nowhere, goes through another round.  Edges from a vertex to itself are left
+    out.
+    """
+    rest = edges.select("src", "dst").filter("src != dst").distinct()
+    settled = rest.limit(0)
+    while True:
+        rest = rest.join(rest.select(F.col("dst").alias("src")).distinct(), "src", "left_semi")
+        rest = _cut(rest.join(rest.select(F.col("src").alias("dst")).distinct(), "dst", "left_semi").select("src", "dst"))
+        if rest.isEmpty():
+            return settled
+        arc = lambda ahead, tail, head: F.struct(F.lit(ahead).alias("graph"), F.col(tail).alias("tail"), F.col(head).alias("head"))
+        both_ways = rest.select(F.explode(F.array(arc(True, "src", "dst"), arc(False, "dst", "src"))).alias("_a")).select("_a.*")
+        ends = smallest_ancestors(both_ways).groupBy("vertex").agg(
+            F.max(F.when(F.col("graph"), F.col("label"))).alias("first"), F.max(F.when(~F.col("graph"), F.col("label"))).alias("last")
+        )
+        rest = rest.join(ends.withColumnRenamed("vertex", "src"), "src").join(ends.toDF("dst", "_first", "_last"), "dst")
+        rest = _cut(rest.filter("first = _first and last = _last").select("src", "dst", (F.col("first") == F.col("last")).alias("cycle")))
+        settled = settled.unionByName(rest.filter("cycle").drop("cycle"))
+        rest = rest.filter("not cycle").drop("cycle")
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, rel_error: float = PAGERANK_REL_ERROR) -> DataFrame:
     """PageRank of a weighted directed graph with uniform teleport and the
     rank of vertices without out-edges spread uniformly.

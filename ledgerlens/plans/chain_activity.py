@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.columns import strip_leading_zeros, wei_greater_than
-from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc, ts
+from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, month_of, to_utc, ts
 from ledgerlens.operators.joins import join_small
 from ledgerlens.operators.series import with_previous_number
 from ledgerlens.session import prepare
@@ -348,3 +348,58 @@ def block_production_daily(spark: SparkSession, data_dir: str, as_of: datetime =
         "blockchain", "day", F.col("first.block_number").alias("first_block"), F.col("last.block_number").alias("last_block"), "blocks", "skipped_blocks",
         "transactions", ((F.col("last.at") - F.col("first.at")) / 1e6 / between).alias("seconds_per_block"), "avg_block_gas", "max_block_gas",
     )
+
+
+def wallet_migration_monthly(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How many wallets joined, stayed on, switched between, left and came back to the chains each month.
+
+    A wallet's status in a month is the chain on which it sent most
+    transactions, 'inactive' if it sent none but did so before, else 'new'.
+    Statuses are kept for active months only: a silence adds one move when it
+    begins and one when it ends, however long it lasts.
+    """
+    prepare(spark)
+    as_of = to_utc(as_of)
+    txs = _txs(spark, data_dir, as_of, ["hash", "from", "block_time"]).filter(F.col("from").isNotNull())
+    sent = txs.groupBy(F.col("from").alias("wallet"), month_of("block_time").alias("month"), "blockchain").agg((-F.count(F.lit(1))).alias("sent"))
+    homes = sent.groupBy("wallet", "month").agg(F.min(F.struct("sent", "blockchain")).getField("blockchain").alias("chain"))
+    months = Window.partitionBy("wallet").orderBy("month")
+    following = F.add_months("month", 1).cast("timestamp")
+    homes = homes.withColumn("following", following).withColumn("previous", F.lag(F.struct("following", "chain")).over(months))
+    homes = homes.withColumn("next", F.lead("month").over(months))
+    before = F.when(F.col("previous").isNull(), "new").when(F.col("previous.following") == F.col("month"), F.col("previous.chain")).otherwise("inactive")
+    falls_silent = F.coalesce(F.col("next") > F.col("following"), F.col("following") <= ts(as_of))
+    move = lambda month, old, new: F.struct(F.col(month).alias("month"), old.alias("from_status"), new.alias("to_status"))
+    moves = F.array(move("month", before, F.col("chain")), F.when(falls_silent, move("following", F.col("chain"), F.lit("inactive"))))
+    moved = homes.select(F.explode(moves).alias("_m")).filter("_m is not null").select("_m.*")
+    return moved.groupBy("month", "from_status", "to_status").agg(F.count(F.lit(1)).alias("wallets"))
+
+
+def gas_report_reconciliation(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Why the gas of the transaction feed and that of the fee feed differ, per chain and day.
+
+    fees_gas = transactions_gas - missing_gas + changed_gas + unknown_gas +
+    repeated_gas in every row.  Both feeds are grouped by transaction together,
+    so no join is needed.
+    """
+    prepare(spark)
+    as_of = to_utc(as_of)
+    row = lambda hash_col, in_txs: ["blockchain", F.col(hash_col).alias("hash"), "block_time", "gas_used", F.lit(in_txs).alias("in_txs")]
+    txs = load(spark, data_dir, "evm_transactions", as_of, ["blockchain", "hash", "block_time", "gas_used"]).select(*row("hash", True))
+    fees = load(spark, data_dir, "gas_fees", as_of, ["blockchain", "tx_hash", "block_time", "gas_used"]).select(*row("tx_hash", False))
+    of_txs = lambda c: F.when(F.col("in_txs"), F.col(c))
+    of_fees = lambda c: F.when(~F.col("in_txs"), F.col(c))
+    both = txs.unionByName(fees).groupBy("blockchain", "hash").agg(
+        F.max(of_txs("gas_used")).alias("sent"), F.max(of_fees("gas_used")).alias("recorded"), F.sum(of_fees("gas_used")).alias("fees"),
+        F.coalesce(F.min(of_txs("block_time")), F.min("block_time")).alias("time"),
+    )
+    sent, recorded, fees = F.col("sent"), F.col("recorded"), F.col("fees")
+    parts = {
+        "transactions_gas": sent,
+        "missing_gas": F.when(recorded.isNull(), sent),
+        "changed_gas": recorded - sent,
+        "unknown_gas": F.when(sent.isNull(), recorded),
+        "repeated_gas": fees - recorded,
+        "fees_gas": fees,
+    }
+    return both.groupBy("blockchain", day_of("time").alias("day")).agg(*(F.coalesce(F.sum(v), F.lit(0)).alias(k) for k, v in parts.items()))

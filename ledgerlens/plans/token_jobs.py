@@ -25,10 +25,10 @@ from ledgerlens.session import prepare
 from ledgerlens.sources.tables import load
 
 
-def holder_balances(erc20: DataFrame) -> DataFrame:
-    """Net balance per (chain, token, holder) from transfer rows with a value:
-    each row credits ``to`` and debits ``from``; the zero address is not a
-    holder.  Both sides come from one scan via ``explode``."""
+def holder_legs(erc20: DataFrame) -> DataFrame:
+    """A row for each holder that a transfer with a value credits (``to``) or
+    debits (``from``); the zero address is not a holder.  Both sides come from
+    one scan via ``explode``."""
     v = wei_to_double(F.col("value"))
     legs = erc20.filter(v.isNotNull()).select(
         "blockchain",
@@ -40,10 +40,14 @@ def holder_balances(erc20: DataFrame) -> DataFrame:
             )
         ).alias("leg"),
     )
-    legs = legs.select("blockchain", "contract_address", "leg.*").filter(
+    return legs.select("blockchain", "contract_address", "leg.*").filter(
         F.col("holder").isNotNull() & (F.col("holder") != F.lit(ZERO_ADDRESS))
     )
-    return legs.groupBy("blockchain", "contract_address", "holder").agg(
+
+
+def holder_balances(erc20: DataFrame) -> DataFrame:
+    """Net balance per (chain, token, holder) from transfer rows with a value."""
+    return holder_legs(erc20).groupBy("blockchain", "contract_address", "holder").agg(
         F.sum("amount").alias("balance"),
         F.sum("inn").cast("bigint").alias("transfers_in"),
         F.sum("out").cast("bigint").alias("transfers_out"),

@@ -1,4 +1,4 @@
-"""Signs that a token is risky: imitated symbols, insiders that hold it, and ownership in few hands."""
+"""Signs that a token is risky: imitated symbols, insiders that hold it, ownership in few hands, and volume that moves in circles."""
 
 from __future__ import annotations
 
@@ -13,8 +13,10 @@ from pyspark.sql.types import StringType
 
 from ledgerlens.functions.columns import ZERO_ADDRESS, wei_to_double
 from ledgerlens.functions.timeutil import DEFAULT_AS_OF, day_of, to_utc
+from ledgerlens.operators.graph import edges_on_cycles
 from ledgerlens.operators.joins import join_small
 from ledgerlens.plans.chain_activity import first_funding
+from ledgerlens.plans.flows import HUB_CATEGORIES, labelled_addresses
 from ledgerlens.session import materialize, prepare
 from ledgerlens.sources.tables import load
 
@@ -153,3 +155,40 @@ def token_holder_concentration_daily(spark: SparkSession, data_dir: str, as_of:
     return days.join(whole, [*TOKEN, "day"], "left").select(
         *TOKEN, "day", F.coalesce("n", F.lit(0)).alias("holders"), F.round(gini, 9).alias("gini"), (largest * 100 / F.col("total")).alias("top10_share_pct")
     )
+
+
+def wash_traded_volume_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+    """How much of each token's daily volume only moves in circles between wallets.
+
+    A transfer is circular if the token's transfers of that day also lead from
+    its receiver back to its sender, in any order of time, without passing
+    through exchanges, bridges, bots, token contracts or the zero address.
+    Transfers are summed by pair of wallets first, so a pair that trades all day
+    is one edge.
+    """
+    prepare(spark)
+    columns = ["blockchain", "tx_hash", "evt_index", "block_time", "contract_address", "from", "to", "amount_usd"]
+    transfers = load(spark, data_dir, "evm_token_transfers", to_utc(as_of), columns, dedupe=True)
+    pairs = transfers.groupBy(*TOKEN, day_of("block_time").alias("day"), "from", "to").agg(
+        F.count(F.lit(1)).alias("transfers"), F.coalesce(F.sum("amount_usd"), F.lit(0.0)).alias("usd")
+    )
+    hubs = labelled_addresses(load(spark, data_dir, "address_labels", None, ["address", "category"]), HUB_CATEGORIES)
+    hubs = hubs.unionByName(spark.range(1).select(F.lit(ZERO_ADDRESS).alias("address"))).distinct()
+    for side in ("from", "to"):
+        pairs = join_small(pairs, hubs.select(F.col("address").alias(side), F.lit(True).alias(f"_{side}_hub")), side, "left")
+    wallet = lambda side: F.concat_ws(" ", *TOKEN, F.unix_date(F.to_date("day")), side)
+    between = F.col("_from_hub").isNull() & F.col("_to_hub").isNull() & F.col("from").isNotNull() & F.col("to").isNotNull()
+    pairs = materialize(pairs.withColumns({"src": F.when(between, wallet("from")), "dst": F.when(between, wallet("to"))}))
+
+    circles = edges_on_cycles(pairs.filter("src is not null").select("src", "dst")).withColumn("_circle", F.lit(True))
+    circular = F.coalesce(F.col("_circle"), F.col("src") == F.col("dst"), F.lit(False))
+    pairs = pairs.join(circles, ["src", "dst"], "left").withColumn("circular", circular)
+    token_day = [*TOKEN, "day"]
+    of_circles = lambda value: F.sum(F.when(F.col("circular"), F.col(value)).otherwise(F.lit(0)))
+    volumes = pairs.groupBy(*token_day).agg(
+        F.sum("transfers").alias("transfers"), F.sum("usd").alias("volume_usd"),
+        of_circles("transfers").alias("circular_transfers"), of_circles("usd").alias("circular_usd"),
+    )
+    members = pairs.filter("circular").select(*token_day, F.explode(F.array("from", "to")).alias("wallet")).distinct()
+    members = members.groupBy(*token_day).agg(F.count(F.lit(1)).alias("circular_wallets"))
+    return volumes.join(members, token_day, "left").fillna(0, ["circular_wallets"])

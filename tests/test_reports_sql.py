@@ -85,6 +85,11 @@ JOBS = {
     "dex_swap_activity_daily": fl.dex_swap_activity_daily,
     "token_insider_holdings": token_risk.token_insider_holdings,
     "token_holder_concentration_daily": token_risk.token_holder_concentration_daily,
+    "wallet_portfolios": valuation.wallet_portfolios,
+    "whale_price_impact": valuation.whale_price_impact,
+    "wallet_migration_monthly": ca.wallet_migration_monthly,
+    "gas_report_reconciliation": ca.gas_report_reconciliation,
+    "wash_traded_volume_daily": token_risk.wash_traded_volume_daily,
     "moving_average": bl.moving_average,
     "lagged_ratio": bl.lagged_ratio,
     "growth_rate": bl.growth_rate,
