@@ -3,7 +3,7 @@
 Each algorithm is a loop of joins and aggregations over edge and vertex
 DataFrames.  Spark's driver only counts changed rows to decide when to stop;
 no vertex or edge list is ever collected.  Every iteration's state is
-checkpointed (reliable checkpoint to ``spark.checkpoint.dir``), which cuts
+written to the shared folder that ``spark.checkpoint.dir`` names, which cuts
 the lineage so a lost executor recomputes one iteration, not the whole loop.
 
 Skew: a hot address has many edges, so the joins keyed by address rely on
@@ -15,15 +15,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlens.session import materialize
+from ledgerlens.session import new_work_dir
 
 #: Relative error allowed on every PageRank value at the fixed point.
 PAGERANK_REL_ERROR = 1e-4
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` to the shared checkpoint folder and drop its lineage."""
-    return materialize(df)
+    """Write ``df`` to the shared folder and go on from the stored table.
+
+    Its size is then that of its files.  A checkpoint would keep the estimate of
+    the plan before it, which joins multiply every round until planning alone
+    takes forever.
+    """
+    path = new_work_dir(df.sparkSession, "graph")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def undirected_edges(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
