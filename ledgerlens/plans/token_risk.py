@@ -7,6 +7,8 @@ from datetime import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -28,6 +30,12 @@ ROUNDING = 1e-9
 #: Largest balances whose share is reported.
 TOP = 10
 
+#: Groups of slices whose balances are put in order together, since most slices are small.
+SLICE_GROUPS = 1024
+
+#: Balances times days that are looked at together.
+CELLS_AT_ONCE = 1 << 18
+
 
 @F.pandas_udf(StringType())
 def plain_symbol(symbols: pd.Series) -> pd.Series:
@@ -99,24 +107,58 @@ def token_insider_holdings(spark: SparkSession, data_dir: str, as_of: datetime =
     )
 
 
-def _slice_states(changes: pd.DataFrame) -> pd.DataFrame:
-    """The balances of one slice at the end of each day with a change.
+def _end_of_days(day: np.ndarray, balance: np.ndarray, sign: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The balances of one slice at the end of each day with a change; ``day`` is in order.
 
-    ``changes`` has a day, a balance and +1 where it appears or -1 where it
-    ends.  holders and total are the number and sum of the balances, ranked is
-    the sum of each times its rank from below, and top has the largest.
+    Returns per day the first of its changes, the number and sum of the
+    balances, the sum of each times its rank from below, and how many are among
+    the largest; then these largest, day by day.
+    """
+    values, at = np.unique(balance, return_inverse=True)
+    first = np.flatnonzero(np.diff(day, prepend=day[0] - 1))
+    ends, turn = np.append(first, len(day)), np.repeat(np.arange(len(first)), np.diff(first, append=len(day)))
+    held, found = np.zeros((1, len(values)), np.int64), []
+    days = max(1, CELLS_AT_ONCE // len(values))
+    for a in range(0, len(first), days):
+        b = min(a + days, len(first))
+        today = slice(ends[a], ends[b])
+        changed = np.zeros((b - a, len(values)), np.int64)
+        np.add.at(changed, (turn[today] - a, at[today]), sign[today])
+        changed[0] += held[-1]
+        held = changed.cumsum(axis=0)
+        upto = held.cumsum(axis=1)
+        ranked = (values * (held * (upto - held) + held * (held + 1) / 2)).sum(axis=1)
+        largest = np.clip(TOP - (upto[:, -1:] - upto), 0, held)
+        top = np.repeat(np.broadcast_to(values, held.shape).ravel(), largest.ravel())
+        found.append((upto[:, -1], (values * held).sum(axis=1), ranked, largest.sum(axis=1), top))
+    return first, *map(np.concatenate, zip(*found, strict=True))
+
+
+def _slice_states(changes: pa.Table) -> pa.Table:
+    """The balances of each slice at the end of each day with a change.
+
+    ``changes`` has the slice's token and number, a day, a balance and +1 where
+    it appears or -1 where it ends.  holders and total are the number and sum of
+    the balances, ranked is the sum of each times its rank from below, and top
+    has the largest.
     """
-    values, at = np.unique(changes["balance"].to_numpy(), return_inverse=True)
-    held = np.zeros(len(values), np.int64)
-    rows = []
-    for day, today in changes.assign(at=at).sort_values("day").groupby("day"):
-        np.add.at(held, today["at"].to_numpy(), today["sign"].to_numpy())
-        below = np.cumsum(held) - held
-        ranked = (values * (held * below + held * (held + 1) / 2)).sum()
-        last = np.flatnonzero(held)[-TOP:]
-        rows.append((day, held.sum(), (values * held).sum(), ranked, np.repeat(values[last], np.minimum(held[last], TOP))[-TOP:].tolist()))
-    states = pd.DataFrame(rows, columns=["day", "holders", "total", "ranked", "top"])
-    return states.assign(**{c: changes[c].iloc[0] for c in (*TOKEN, "slice")})
+    changes = changes.combine_chunks()
+    code = lambda c: pc.dictionary_encode(changes[c], null_encoding="encode").combine_chunks().indices.to_numpy()
+    day = changes["day"].cast(pa.int64()).to_numpy()
+    names = np.stack([code(c) for c in (*TOKEN, "slice")])
+    order = np.lexsort((day, *names))
+    names, day = names[:, order], day[order]
+    balance, sign = (changes[c].to_numpy()[order] for c in ("balance", "sign"))
+    starts = np.flatnonzero(np.append(True, (names[:, 1:] != names[:, :-1]).any(axis=0)))
+    parts = []
+    for a, b in zip(starts, [*starts[1:], len(day)], strict=True):
+        first, *figures = _end_of_days(day[a:b], balance[a:b], sign[a:b])
+        parts.append((first + a, *figures))
+    first, holders, total, ranked, n_top, top = map(np.concatenate, zip(*parts, strict=True))
+    states = changes.select(["day", *TOKEN, "slice"]).take(pa.array(order[first]))
+    tops = pa.ListArray.from_arrays(pa.array(np.append(0, n_top.cumsum()), pa.int32()), pa.array(top))
+    columns = {"holders": pa.array(holders), "total": pa.array(total), "ranked": pa.array(ranked), "top": tops}
+    return pa.table({c: states[c] for c in states.column_names} | columns)
 
 
 def token_holder_concentration_daily(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -139,8 +181,9 @@ def token_holder_concentration_daily(spark: SparkSession, data_dir: str, as_of:
     change = lambda day, sign: F.struct(F.col(day).alias("day"), F.lit(sign).alias("sign"))
     changes = standing.select(*TOKEN, F.floor(F.log2("balance")).cast("int").alias("slice"), "balance", F.explode(F.array(change("day", 1), change("until", -1))).alias("_c"))
     changes = changes.select(*TOKEN, "slice", "balance", "_c.*").filter("day is not null")
-    schema = "day timestamp, holders long, total double, ranked double, top array<double>, blockchain string, contract_address string, slice int"
-    states = materialize(changes.groupBy(*TOKEN, "slice").applyInPandas(_slice_states, schema))
+    schema = "day timestamp, blockchain string, contract_address string, slice int, holders long, total double, ranked double, top array<double>"
+    group = F.pmod(F.xxhash64(*TOKEN, "slice"), F.lit(SLICE_GROUPS)).alias("group")
+    states = materialize(changes.groupBy(group).applyInArrow(_slice_states, schema))
 
     days = transfers.select(*TOKEN, "day").distinct()
     known = F.struct("holders", "total", "ranked", "top")

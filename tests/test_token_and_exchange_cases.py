@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 
+import pyarrow as pa
 import pytest
 
 from ledgerlens.operators.series import with_previous_number
@@ -85,3 +86,14 @@ def test_block_gaps_across_days_and_slices(spark):
     numbers = [1, 2, 7, 8, 30, 31, 99]
     table = spark.createDataFrame([("k", i) for i in numbers], "key string, number long")
     assert [r.previous for r in with_previous_number(table, ["key"], "number", 5).orderBy("number").collect()] == [None, *numbers[:-1]]
+
+
+def test_balances_of_many_slices_are_ranked_together():
+    """Two tokens of one group: each day of a slice has the figures of its own balances only."""
+    rows = [("a", 1, 4.0, 1), ("b", 1, 5.0, 1), ("a", 3, 4.0, -1), ("a", 1, 6.0, 1), ("b", 2, 5.0, -1), ("a", 2, 4.0, 1)]
+    columns = {"blockchain": [None] * 6, "contract_address": [r[0] for r in rows], "slice": pa.array([2] * 6, pa.int32())}
+    columns |= {"day": pa.array([r[1] for r in rows], pa.timestamp("us", "UTC")), "balance": [r[2] for r in rows], "sign": pa.array([r[3] for r in rows], pa.int32())}
+    states = token_risk._slice_states(pa.table(columns)).to_pylist()
+    got = [(s["contract_address"], s["day"].microsecond, s["holders"], s["total"], s["ranked"], s["top"]) for s in states]
+    a = [("a", 1, 2, 10.0, 16.0, [4.0, 6.0]), ("a", 2, 3, 14.0, 30.0, [4.0, 4.0, 6.0]), ("a", 3, 2, 10.0, 16.0, [4.0, 6.0])]
+    assert sorted(got) == [*a, ("b", 1, 1, 5.0, 5.0, [5.0]), ("b", 2, 0, 0.0, 0.0, [])]
