@@ -3,6 +3,7 @@
 import numpy as np
 
 from compare import duck
+from ledgerlens.operators import graph
 from ledgerlens.plans import graph_jobs
 
 A = "TIMESTAMPTZ '2024-01-30 18:00:00+00'"
@@ -34,3 +35,12 @@ def test_pagerank_matches_power_iteration(spark, sf001):
     assert abs(sum(got.values()) - 1.0) < 1e-9
     for v, i in idx.items():
         assert abs(got[v] - r[i]) <= 1e-3 * r[i]
+
+
+def test_rounds_move_numbers_instead_of_names(spark, monkeypatch):
+    kept, cut = [], graph._cut
+    monkeypatch.setattr(graph, "_cut", lambda df: kept.append(dict(df.dtypes)) or cut(df))
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "a", 1.0), ("b", "c", 3.0)], "src string, dst string, weight double")
+    ranks = dict(graph.pagerank(edges, rel_error=0.1).collect())
+    assert sorted(ranks) == ["a", "b", "c"] and abs(sum(ranks.values()) - 1) < 1e-9
+    assert len(kept) > 6 and all("string" not in types.values() for types in kept[2:])
