@@ -32,6 +32,12 @@ def test_peeling_recovers_the_differing_digests(spark):
     assert sorted((r.row, r.cell, r.found, r.n) for r in rows) == [(0, -1, k, 1) for k in range(100)] + [(0, -1, k, -1) for k in range(200, 300)]
 
 
+def test_counting_digests_leaves_two_rows_per_table(spark):
+    pairs = spark.createDataFrame([(0, 0, list(range(200)), list(range(150, 300)), 240)], "row long, kind int, old array<long>, new array<long>, width int")
+    rows = fingerprints.peeled(fingerprints.cells(fingerprints.signed_digests(pairs.repartition("row"))), 24, digests=False).collect()
+    assert sorted((r.cell, r.found, r.n) for r in rows) == [(-1, -1, -100), (-1, 1, 150)]
+
+
 def test_tables_that_are_too_small_are_retried(spark):
     """The widths are far too small; the last pair stays so however often they double."""
     rows = [(0, 0, list(range(50)), list(range(25, 75)), 12), (1, 0, [], [1], 12), (2, 0, list(range(3000)), [5000], 12), (3, 0, [7], [7], 12)]
