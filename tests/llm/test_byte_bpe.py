@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 
 import pytest
 import tiktoken
@@ -38,5 +39,22 @@ def test_white_space_and_long_words(text, ranks, reference):
     assert bpe.decode(ids) == text.encode()
 
 
+def test_words_end_where_no_match_crosses(ranks, reference):
+    """The texts are invented, of characters that the split pattern treats differently."""
+    r = random.Random(0)
+    parts = ["a", "Zz", "the", "'s", "'", "'ll", "é", "à", "中", "½", "1", ".", ",", " ", " ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u205f", "\u3000", "\u200b", "😀", "\0", "\u0301"]
+    texts = ["".join(r.choices(parts, k=r.randint(0, 12))) for _ in range(20_000)]
+    for text, ids in zip(texts, byte_bpe.ByteBPE(ranks).encode_texts(texts), strict=True):
+        assert list(map(int, ids.split())) == reference.encode_ordinary(text), text
+
+
+def test_each_different_word_is_split_once(ranks):
+    bpe, seen = byte_bpe.ByteBPE(ranks), []
+    split = bpe._split
+    bpe._split = lambda text: seen.append(text) or split(text)
+    bpe.encode_texts(["some  words,\n and more words, " * 500] * 2)
+    assert sum(map(len, seen)) < 100
+
+
 def test_no_documents(no_documents):
     assert byte_bpe.encode_documents(no_documents).count() == 0
