@@ -11,8 +11,9 @@ skipped.
 
 One edit leaves the first or the last half of a word as it was.  So words are
 dealt to lists by their first half, and once more, spelled backwards, by their
-last half; every list is compared with itself only, and all lists of a task
-advance together by one character.
+last half; every list is compared with itself only.  The lists of a task advance
+together by one character, a bounded number of branches at a time, so that a task
+holds little beside its lists.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,6 +40,9 @@ FORM_RATIO = 10
 #: Words that are compared in one go; a longer list is held whole.
 TOGETHER = 1 << 16
 
+#: Branches that are followed at once, and pairs that are handed on at once.
+AT_ONCE = 1 << 16
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -74,53 +79,58 @@ class _Lists:
 
     def __init__(self, words: list[str], new_list: np.ndarray) -> None:
         self.lengths = np.fromiter(map(len, words), np.int64, len(words))
-        self.starts = np.concatenate([[0], np.cumsum(self.lengths)])
-        self.characters = np.append(np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.int64), 0)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.characters = np.append(np.frombuffer("".join(words).encode("utf-32-le"), np.int32), np.int32(0))
         self.first = np.flatnonzero(new_list)
         self.last = np.append(self.first[1:], len(words))
         # A word that shares exactly t characters with the one before it opens a new branch at depth t.
-        shared = self._shared_prefixes()
-        shared[new_list] = -1
+        shared = self._shared_prefixes(new_list)
         self._branches = np.sort(shared * (len(words) + 1) + np.arange(len(words)))
 
-    def _shared_prefixes(self) -> np.ndarray:
-        """Length of the common prefix of each word and the one before it."""
-        n = np.minimum(self.lengths[1:], self.lengths[:-1]) + 1  # one place more, which always differs
-        ends = np.cumsum(n)
-        at = np.arange(ends[-1] if len(n) else 0) - np.repeat(ends - n, n)
-        differ = (at == np.repeat(n - 1, n)) | (self.characters[np.repeat(self.starts[1:-1], n) + at] != self.characters[np.repeat(self.starts[:-2], n) + at])
-        first = np.minimum.reduceat(np.where(differ, at, ends[-1]), ends - n) if len(n) else np.zeros(0, np.int64)
-        return np.concatenate([[0], first])
+    def _shared_prefixes(self, new_list: np.ndarray) -> np.ndarray:
+        """Length of the common prefix of each word and the one before it; -1 for the first of a list."""
+        shared = np.full(len(self.lengths), -1)
+        alike, depth = np.flatnonzero(~new_list), 0
+        while len(alike):
+            shared[alike] = depth
+            alike = alike[np.minimum(self.lengths[alike], self.lengths[alike - 1]) > depth]
+            alike = alike[self.characters[self.starts[alike] + depth] == self.characters[self.starts[alike - 1] + depth]]
+            depth += 1
+        return shared
 
     def character(self, word: np.ndarray, at: np.ndarray) -> np.ndarray:
         """Characters of words; -1 beyond their ends."""
         inside = (at >= 0) & (at < self.lengths[word])
         return np.where(inside, self.characters[np.where(inside, self.starts[word] + at, 0)], -1)
 
-    def branches(self, low: np.ndarray, high: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Cut ranges of words that share ``depth`` characters by their next one: number of the range, and the parts' bounds."""
+    def branches(self, low: np.ndarray, high: np.ndarray, depth: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where ranges of words that share ``depth`` characters part at the next one: place of the first cut, and number of parts."""
         size = len(self.lengths) + 1
-        a, b = np.searchsorted(self._branches, depth * size + low + 1), np.searchsorted(self._branches, depth * size + high)
-        n = b - a + 1
+        first = np.searchsorted(self._branches, depth * size + low + 1)
+        return first, np.searchsorted(self._branches, depth * size + high) - first + 1
+
+    def parted(self, low: np.ndarray, high: np.ndarray, first: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The parts of ranges as ``branches`` found them: number of the range, and the parts' bounds."""
         of = np.repeat(np.arange(len(low)), n)
-        place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-        cut = self._branches[np.minimum(np.repeat(a, n) + place - 1, len(self._branches) - 1)] % size
+        place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+        cut = self._branches[np.minimum(first[of] + place - 1, len(self._branches) - 1)] % (len(self.lengths) + 1)
         start = np.where(place == 0, low[of], cut)
         return of, start, np.where(place == n[of] - 1, high[of], np.append(start[1:], 0))
 
 
-def near_words(lists: _Lists, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Positions of all words (x, y) of one list that are one edit apart, each pair both ways.
+def near_words(lists: _Lists, heads: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all words (x, y) of one list that are one edit apart, each pair both ways, some at a time.
 
     ``heads`` has the number of characters that all words of each list share.
     """
-    several = lists.last - lists.first > 1
-    size = (lists.last - lists.first)[several]
-    low, high, depth = (np.repeat(v[several], size) for v in (lists.first, lists.last, heads))
-    word = np.concatenate([np.arange(a, b) for a, b in zip(lists.first[several], lists.last[several], strict=True)]) if len(size) else np.zeros(0, np.int64)
-    row = np.tile([1, 0, 1], (len(word), 1))  # distances of the shared prefix to the word's first depth - 1, depth and depth + 1 characters
-    found = [(np.zeros(0, np.int64),) * 2]
-    while len(word):
+    size = lists.last - lists.first
+    low, high, depth = (np.repeat(v, size) for v in (lists.first, lists.last, heads))
+    word = np.flatnonzero(high - low > 1)
+    row = np.tile(np.array([1, 0, 1], np.int8), (len(word), 1))  # distances of the shared prefix to the word's first depth - 1, depth and depth + 1 characters
+    waiting = [(word, low[word], high[word], depth[word], row)]
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    while waiting:
+        word, low, high, depth, row = waiting.pop()
         ended = lists.lengths[low] == depth  # the first word of a range may be its prefix itself
         longer = lists.lengths[word] - depth
         near = ended & (np.abs(longer) <= 1)
@@ -129,21 +139,28 @@ def near_words(lists: _Lists, heads: np.ndarray) -> tuple[np.ndarray, np.ndarray
         low = low + ended
         left = low < high
         word, low, high, depth, row = word[left], low[left], high[left], depth[left], row[left]
-        of, low, high = lists.branches(low, high, depth)
+        first, parts = lists.branches(low, high, depth)
+        if parts.sum() > 2 * AT_ONCE and len(parts) > 1:
+            cuts = np.flatnonzero(np.diff(np.cumsum(parts) // AT_ONCE)) + 1
+            waiting += zip(*(np.split(v, cuts) for v in (word, low, high, depth, row)), strict=True)
+            continue
+        of, low, high = lists.parted(low, high, first, parts)
         word, depth, row = word[of], depth[of], row[of]
         next_one = lists.character(low, depth)
         before, same, after = (row[:, k] + (lists.character(word, depth + k - 1) != next_one) for k in range(3))
         before = np.minimum(before, row[:, 1] + 1)
         same = np.minimum(same, np.minimum(row[:, 2], before) + 1)
         row = np.stack([before, same, np.minimum(after, same + 1)], axis=1)
-        depth = depth + 1
         go_on = row.min(axis=1) <= 1
-        word, low, high, depth, row = word[go_on], low[go_on], high[go_on], depth[go_on], row[go_on]
-    x, y = zip(*found, strict=True)
-    return np.concatenate(x), np.concatenate(y)
+        if go_on.any():
+            waiting.append((word[go_on], low[go_on], high[go_on], depth[go_on] + 1, row[go_on]))
+        if not waiting or sum(len(x) for x, _ in found) >= AT_ONCE:
+            x, y = zip(*found, strict=True)
+            yield np.concatenate(x), np.concatenate(y)
+            found = []
 
 
-def _pairs(table: pa.Table) -> pa.RecordBatch:
+def _pairs(table: pa.Table) -> Iterator[pa.RecordBatch]:
     """The near words among whole lists; a pair is taken where its shorter word
     names the list, and backwards only if its first half differs."""
     words = table.column("spelled").to_pylist()
@@ -151,17 +168,17 @@ def _pairs(table: pa.Table) -> pa.RecordBatch:
     heads = table.column("head").to_pylist()
     new = np.array([True, *(a != b for a, b in zip(heads[1:], heads, strict=False))]) | np.append(True, (side[1:] != side[:-1]) | (shorter[1:] != shorter[:-1]))
     lists = _Lists(words, new)
-    x, y = near_words(lists, np.fromiter((len(heads[i]) for i in lists.first), np.int64, len(lists.first)))
-    named = np.minimum(lists.lengths[x], lists.lengths[y]) == shorter[x]
-    pairs = []
-    for i, j in zip(x[named].tolist(), y[named].tolist(), strict=True):
-        a, b = words[i], words[j]
-        if side[i]:
-            a, b = a[::-1], b[::-1]
-            if a[: shorter[i] // 2] == b[: shorter[i] // 2]:
-                continue
-        pairs.append((a, b))
-    return pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in range(2)], ["word", "near"])
+    for x, y in near_words(lists, np.fromiter((len(heads[i]) for i in lists.first), np.int64, len(lists.first))):
+        named = np.minimum(lists.lengths[x], lists.lengths[y]) == shorter[x]
+        pairs = []
+        for i, j in zip(x[named].tolist(), y[named].tolist(), strict=True):
+            a, b = words[i], words[j]
+            if side[i]:
+                a, b = a[::-1], b[::-1]
+                if a[: shorter[i] // 2] == b[: shorter[i] // 2]:
+                    continue
+            pairs.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in range(2)], ["word", "near"])
 
 
 def near_pairs(words: DataFrame) -> DataFrame:
@@ -169,19 +186,19 @@ def near_pairs(words: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
+        held = 0
         for batch in batches:
+            same = np.ones(batch.num_rows, bool)
+            for key in ("side", "shorter", "head") if batch.num_rows else ():
+                same &= pc.equal(batch.column(key), batch.column(key)[-1]).to_numpy(zero_copy_only=False)
+            ended = batch.num_rows - int(np.argmin(same[::-1])) if not same.all() else 0  # the last list may go on in the next batch
+            if ended and held + ended >= TOGETHER:
+                yield from _pairs(pa.Table.from_batches([*waiting, batch.slice(0, ended)]))
+                waiting, held, batch = [], 0, batch.slice(ended)
             waiting.append(batch)
-            if sum(b.num_rows for b in waiting) < TOGETHER:
-                continue
-            table = pa.Table.from_batches(waiting)
-            last = table.slice(table.num_rows - 1).to_pylist()[0]
-            keys = zip(*(table.column(k).to_pylist()[::-1] for k in ("head", "shorter", "side")), strict=True)
-            open_rows = next((i for i, key in enumerate(keys) if key != (last["head"], last["shorter"], last["side"])), table.num_rows)
-            if open_rows < table.num_rows:  # the last list may go on in the next batch
-                yield _pairs(table.slice(0, table.num_rows - open_rows))
-                waiting = table.slice(table.num_rows - open_rows).to_batches()
-        if waiting:
-            yield _pairs(pa.Table.from_batches(waiting))
+            held += batch.num_rows
+        if held:
+            yield from _pairs(pa.Table.from_batches(waiting))
 
     return sorted_lists(words).mapInArrow(scan, "word string, near string")
 

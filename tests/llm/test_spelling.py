@@ -1,8 +1,11 @@
 """Near words against comparing every pair, and forms against a plain loop."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
+
 from ledgerlens.llm import spelling
 
 
@@ -60,6 +63,31 @@ def test_lists_that_span_batches(spark, monkeypatch):
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
+def test_lists_of_many_branches_take_little_memory():
+    """Invented words that begin alike and go on with any letter."""
+    r = random.Random(6)
+    words = sorted({"com" + "".join(r.choices("abcdefghijklmnopqrstuvwxyzäöüß", k=5)) for _ in range(5000)})
+    table = pa.table({"side": [0] * len(words), "shorter": [7] * len(words), "head": ["com"] * len(words), "spelled": words})
+    tracemalloc.start()
+    try:
+        for _ in spelling._pairs(table):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 30e6
+    finally:
+        tracemalloc.stop()
+
+
+def test_pairs_are_the_same_however_many_branches_are_followed_at_once(monkeypatch):
+    r = random.Random(7)
+    words = sorted({"common" + "".join(r.choices("abc", k=r.randint(5, 6))) for _ in range(150)})
+    table = pa.table({"side": [0] * len(words), "shorter": [11] * len(words), "head": ["commo"] * len(words), "spelled": words})
+    expected = {(a, b) for a in words for b in words if one_edit(a, b) and min(len(a), len(b)) == 11}
+    for at_once in (1, 3, 100, 1 << 16):
+        monkeypatch.setattr(spelling, "AT_ONCE", at_once)
+        found = [(p["word"], p["near"]) for batch in spelling._pairs(table) for p in batch.to_pylist()]
+        assert len(found) == len(expected) and set(found) == expected
+
+
 def test_words_of_odd_texts(spark, corpus, no_documents):
     rows = [(1, "Große Élan-Vital x"), (2, None), (3, "12 中文"), (None, "ABC abc")]
     words = spelling.word_occurrences(spark.createDataFrame(rows, "doc_id long, text string"))
