op11_jaccard_join: cut only compared documents into shingles again

Symptom: Shuffled and broadcast data grew faster than the documents, and every check of candidate pairs scanned and cut all texts again.
Evidence: The table of shingles that several documents share was broadcast to every task (134 MB on 0.51 GB, 17 MB on 0.10 GB); past two million rows the join would have shuffled every prefix shingle together with its document's figures. Whole shingle sets were shuffled once to drop copies and again to be compared.
Fix: One window over the prefix shingles finds the shared ones from plain numbers, and the documents' figures are joined to what is left. Texts are filtered by the ids of candidate documents before they are cut, and copies are dropped where the comparison needs the sets anyway.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 799 -> 618 s, shuffle 2.10 -> 1.91 GB, spill 0.00 -> 0.00 GB, read 3.95 -> 3.45 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 201 -> 168 MB; at 6 GB of input CPU 4985 -> 3630 s, shuffle 54.19 -> 32.76 GB, spill 6.68 -> 0.00 GB, read 48.40 -> 39.57 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 1040 -> 277 MB; with hot keys, at 0.6 GB of input CPU 519 -> 453 s, shuffle 0.52 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.03 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 141 -> 141 MB.

@@ -27,7 +27,7 @@ from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.tables import Scratch
@@ -146,7 +146,11 @@ def document_prefixes(documents: DataFrame, frequencies: np.ndarray, percent: in
 
 
 def shingle_sets(documents: DataFrame, wanted: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """row and shingles: the whole sets of the ``wanted`` rows, found by their signatures."""
+    """row and shingles: the whole sets of the ``wanted`` rows, found by their signatures.
+
+    Only documents that have the id of a wanted row (first_id) are cut into
+    shingles.  Where such a document is repeated, so is its row here.
+    """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in pieces(batches):
@@ -154,8 +158,22 @@ def shingle_sets(documents: DataFrame, wanted: DataFrame, words: int = SHINGLE_W
             sets = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64)))
             yield pa.RecordBatch.from_arrays([*_signatures(hashes, ends), sets], [*_SIGNATURE, "shingles"])
 
-    every = documents.select("text").mapInArrow(scan, "high long, low long, shingles array<long>")
-    return join_small(every, wanted, _SIGNATURE).select("row", "shingles").dropDuplicates(["row"])
+    ids = wanted.select("first_id").distinct()
+    chosen = join_small(documents.select("doc_id", "text"), ids, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi")
+    every = chosen.select("text").mapInArrow(scan, "high long, low long, shingles array<long>")
+    return join_small(every, wanted, _SIGNATURE).select("row", "shingles")
+
+
+def shared_prefixes(classes: DataFrame) -> DataFrame:
+    """The prefix shingles that several rows have: shingle, row, n, spread, at (its place in the set) and leader, the smallest of these rows.
+
+    Most prefix shingles stand in one row only, so nothing but numbers is moved
+    to find them; sizes and spreads follow for what is left.
+    """
+    same = Window.partitionBy("shingle")
+    prefixes = classes.select("row", F.posexplode("first").alias("at", "shingle"))
+    several = prefixes.withColumns({"leader": F.min("row").over(same), "_last": F.max("row").over(same)}).filter("leader < _last").drop("_last")
+    return several.join(classes.select("row", "n", "spread"), "row")
 
 
 def candidates(left: DataFrame, right: DataFrame, percent: int, also: str = "true") -> DataFrame:
@@ -176,6 +194,7 @@ def candidates(left: DataFrame, right: DataFrame, percent: int, also: str = "tru
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose whole sets are similar enough, as (src, dst)."""
+    sets = sets.dropDuplicates(["row"])  # leaves them where the first join needs them
     joined = pairs.join(sets.toDF("a", "_x"), "a").join(sets.toDF("b", "_y"), "b")
     shared = F.size(F.array_intersect("_x", "_y"))
     return joined.filter(shared * (100 + percent) >= (F.size("_x") + F.size("_y")) * percent).select(F.col("a").alias("src"), F.col("b").alias("dst"))
@@ -196,16 +215,13 @@ def jaccard_groups(documents: DataFrame, percent: int = MIN_PERCENT, words: int
 
     def links_among(pairs: DataFrame) -> DataFrame:
         rows = pairs.select(F.explode(F.array("a", "b")).alias("row")).distinct()
-        wanted = scratch.keep(join_small(classes.select("row", *_SIGNATURE), rows, "row", "left_semi"))
+        wanted = scratch.keep(join_small(classes.select("row", "first_id", *_SIGNATURE), rows, "row", "left_semi"))
         sets = scratch.keep(shingle_sets(documents, wanted, words))
         links = scratch.keep(verified(pairs, sets, percent))
         scratch.drop(sets)
         return links
 
-    prefixes = classes.select("row", F.explode("first").alias("shingle"))
-    shared = scratch.keep(prefixes.groupBy("shingle").agg(F.min("row").alias("leader"), F.max("row").alias("last")).filter("leader < last").drop("last"))
-    members = scratch.keep(join_small(classes.select("row", "n", "spread", F.posexplode("first").alias("at", "shingle")), shared, "shingle"))
-
+    members = scratch.keep(shared_prefixes(classes))
     led = scratch.keep(candidates(members.filter("row = leader"), members.filter("row != leader"), percent))
     links = links_among(led)
     grouped = members.join(_groups(links), "row", "left").withColumn("part", F.coalesce("part", "row"))
@@ -215,7 +231,7 @@ def jaccard_groups(documents: DataFrame, percent: int = MIN_PERCENT, words: int
     rest = scratch.keep(rest.join(led, ["a", "b"], "left_anti"))
     if rest.take(1):
         links = links.unionByName(links_among(rest))
-    for table in (shared, members, open_rows):
+    for table in (members, open_rows):
         scratch.drop(table)
 
     whole = classes.join(_groups(links), "row", "left").select(*_SIGNATURE, "first_id", F.coalesce("part", "row").alias("part"))

@@ -68,5 +68,26 @@ def test_rows_without_an_id(spark):
     assert sorted(map(tuple, found), key=str) == [(4, 2, 4), (None, 0, None), (None, 2, 4)]
 
 
+def test_repeated_ids_with_other_texts(spark):
+    one, near, other = "a b c d e f g h i j k l m", "a b c d e f g h i j k l x", "p q r s t u v w"
+    rows = [(1, one), (1, other), (1, one), (2, near), (2, None), (None, other), (None, near), (3, other)]
+    found = jaccard.jaccard_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found), key=str) == sorted([(1, 9, 1), (1, 4, 1), (1, 9, 1), (2, 9, 1), (2, 0, 2), (None, 4, 1), (None, 9, 1), (3, 4, 1)], key=str)
+
+
+def test_shingles_of_several_rows_know_their_smallest_row(spark):
+    rows = [(7, 3, [1, 2], [10, 11, 12]), (4, 2, [2, 0], [12, 10]), (9, 1, [0, 1], [13]), (8, 2, [1, 1], [12, 14])]
+    classes = spark.createDataFrame(rows, "row long, n long, spread array<int>, first array<long>")
+    found = jaccard.shared_prefixes(classes).select("shingle", "row", "at", "leader", "n", "spread").collect()
+    assert sorted(map(tuple, found)) == [(10, 4, 1, 4, 2, [2, 0]), (10, 7, 0, 4, 3, [1, 2]), (12, 4, 0, 4, 2, [2, 0]), (12, 7, 2, 4, 3, [1, 2]), (12, 8, 0, 4, 2, [1, 1])]
+
+
+def test_only_wanted_documents_are_cut_into_shingles(spark):
+    documents = spark.createDataFrame([(1, "a b c d e f"), (2, "g h i")], "doc_id long, text string")
+    wanted = spark.createDataFrame([(0, 1, 5, 5)], "row long, first_id long, high long, low long")
+    plan = jaccard.shingle_sets(documents, wanted)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftSemi" in plan[plan.index("MapInArrow") :], plan
+
+
 def test_no_documents(no_documents):
     assert jaccard.jaccard_groups(no_documents).count() == 0
