@@ -46,6 +46,20 @@ def test_tables_that_are_too_small_are_retried(spark):
     assert sorted(map(tuple, found)) == [(0, 0, 50), (1, 0, 1), (2, 0, 3001)]
 
 
+def test_only_pairs_of_failed_tables_are_read_again(spark):
+    rows = [(0, 0, list(range(50)), list(range(25, 75)), 12), (1, 0, [], [1], 12), (2, 0, list(range(3000)), [5000], 12), (2, 1, [4], [5], 12), (3, 0, [7], [7], 12)]
+    pairs = spark.createDataFrame(rows, "row long, kind int, old array<long>, new array<long>, width int")
+    asked = []
+
+    def pairs_of(failed):
+        asked.append(sorted(r.row for r in failed.collect()))
+        return pairs.join(failed, "row", "left_semi")
+
+    found = fingerprints.count_differences(pairs.repartition("row"), Scratch(spark, "fingerprints-test"), pairs_of).collect()
+    assert sorted(map(tuple, found)) == [(0, 0, 50), (1, 0, 1), (2, 0, 3001), (2, 1, 2)]
+    assert asked == [[0, 2]]
+
+
 def test_neighbours_across_blocks(spark, no_documents):
     ids = [0, 3, 1023, 1024, 5000, 900_000]
     df = spark.createDataFrame([(i, f"t{i}") for i in ids], "doc_id long, text string")
