@@ -186,16 +186,18 @@ def token_holder_concentration_daily(spark: SparkSession, data_dir: str, as_of:
     states = materialize(changes.groupBy(group).applyInArrow(_slice_states, schema))
 
     days = transfers.select(*TOKEN, "day").distinct()
-    known = F.struct("holders", "total", "ranked", "top")
-    each = days.join(states.select(*TOKEN, "slice").distinct(), TOKEN).join(states.select(*TOKEN, "slice", "day", known.alias("s")), [*TOKEN, "slice", "day"], "left")
-    each = each.withColumn("s", F.last("s", ignorenulls=True).over(Window.partitionBy(*TOKEN, "slice").orderBy("day"))).filter("s.holders > 0")
+    asked = days.join(states.select(*TOKEN, "slice").distinct(), TOKEN, "left").withColumn("asked", F.lit(True))
+    known = states.select(*TOKEN, "slice", "day", F.struct("holders", "total", "ranked", "top").alias("s"))
+    each = asked.unionByName(known, allowMissingColumns=True)
+    each = each.withColumn("s", F.last("s", ignorenulls=True).over(Window.partitionBy(*TOKEN, "slice").orderBy("day"))).filter("asked")
+    each = each.withColumn("s", F.when(F.col("s.holders") > 0, F.col("s")))  # days without holders stay
     below = F.sum("s.holders").over(Window.partitionBy(*TOKEN, "day").orderBy("slice")) - F.col("s.holders")
     whole = each.withColumn("ranked", F.col("s.ranked") + below * F.col("s.total")).groupBy(*TOKEN, "day").agg(
         F.sum("s.holders").alias("n"), F.sum("s.total").alias("total"), F.sum("ranked").alias("ranked"), F.flatten(F.collect_list("s.top")).alias("top")
     )
     largest = F.aggregate(F.slice(F.sort_array("top", asc=False), 1, TOP), F.lit(0.0), lambda a, b: a + b)
     gini = (2 * F.col("ranked") - (F.col("n") + 1) * F.col("total")) / (F.col("n") * F.col("total"))
-    return days.join(whole, [*TOKEN, "day"], "left").select(
+    return whole.select(
         *TOKEN, "day", F.coalesce("n", F.lit(0)).alias("holders"), F.round(gini, 9).alias("gini"), (largest * 100 / F.col("total")).alias("top10_share_pct")
     )
 

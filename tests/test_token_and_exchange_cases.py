@@ -55,6 +55,16 @@ def test_ownership_spreads_and_concentrates(spark):
     assert found[4].top10_share_pct == pytest.approx(100 * sum(b[2:]) / sum(b))
 
 
+def test_days_without_holders_need_no_join(spark):
+    """Days on which all is burnt are kept, and only the slices of a token are joined to its days."""
+    rows = [transfer(1, t("01-02"), "tok", "5", "a", "b"), transfer(2, t("01-03"), "tok", "5", "b", "a"), transfer(3, t("01-04"), "burnt", "5", "a", "b") | {"to": ZERO}]
+    found = token_risk.token_holder_concentration_daily(spark, write(spark, {"erc20_transfers": rows}))
+    shares = {(r.contract_address, r.day.day): tuple(r)[3:] for r in found.collect()}
+    assert shares == {(addr("tok"), 2): (1, 0.0, 100.0), (addr("tok"), 3): (0, None, None), (addr("burnt"), 4): (0, None, None)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1, plan
+
+
 def test_wallets_that_pay_into_the_same_deposit_addresses_are_one_customer(spark):
     n = iter(range(100))
 
